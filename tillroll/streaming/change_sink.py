@@ -1,0 +1,216 @@
+"""Structured Streaming sink that keeps the store tables current from the change topics.
+
+Each micro-batch is handled in `foreachBatch`:
+
+* records are de-duplicated on (topic, partition, offset) and classified once;
+* unusable records (not UTF-8, bad JSON, not an object, missing key) are written
+  with their bytes to a reject table, one folder per batch;
+* for every entity topic present in the batch, the batch's changes are reduced
+  per key and merged into the entity's reduced state (see operators.changes);
+* optional views are maintained incrementally from the sales state: per-store
+  live metrics and hourly per-store windows.  Only the sales changed by the
+  batch are read: their previous contribution is subtracted and their new one
+  added, so a sale counts once, in its latest state;
+* valid sale events are remembered so baskets can be attached to them.
+
+Every state is a batch-versioned table (streaming.state), so a batch re-run after
+a failure or a restart from the checkpoint rewrites identical versions.
+"""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillroll.operators import changes as ch
+from tillroll.sources.messages import classify, distinct_records, rejected
+from tillroll.streaming.state import VersionedTable
+
+SUM = "decimal(38,2)"
+
+
+def store_contributions(sales: DataFrame, sign: int) -> DataFrame:
+    """Per-store sums of the given current sale rows, multiplied by sign."""
+    s = F.lit(sign)
+    return sales.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
+        (F.coalesce(F.sum("total_amount"), F.lit(0)) * s).cast(SUM).alias("s_total"),
+        (F.count("total_amount") * s).alias("n_total"),
+        (F.count(F.lit(1)) * s).alias("n"),
+        (F.coalesce(F.sum("items_count"), F.lit(0)) * s).alias("s_items"),
+    )
+
+
+def hourly_contributions(sales: DataFrame, sign: int) -> DataFrame:
+    """Per (hour window, store) sums of the given current sale rows, multiplied by sign."""
+    s = F.lit(sign)
+    return (
+        sales.where(F.col("store_id").isNotNull() & F.col("sale_datetime").isNotNull())
+        .groupBy(F.date_trunc("hour", "sale_datetime").cast("timestamp_ntz").alias("window_start"),
+                 "store_id")
+        .agg(
+            (F.coalesce(F.sum("total_amount"), F.lit(0)) * s).cast(SUM).alias("s_total"),
+            (F.count(F.lit(1)) * s).alias("n"),
+        )
+    )
+
+
+def _fold(prev: DataFrame | None, parts: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Add signed contributions onto the previous aggregate; drop emptied groups."""
+    rows = parts if prev is None else [prev, *parts]
+    both = rows[0]
+    for r in rows[1:]:
+        both = both.unionByName(r)
+    value_cols = [c for c in both.columns if c not in keys]
+    out = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value_cols])
+    return out.where(F.col("n") != 0).select(
+        *keys, *[F.col(c).cast(both.schema[c].dataType) for c in value_cols]
+    )
+
+
+class ChangeStreamSink:
+    """foreachBatch handler that maintains the store state under `out_dir`."""
+
+    def __init__(self, spark: SparkSession, out_dir: str, live_metrics: bool = False,
+                 hourly_windows: bool = False):
+        self.spark = spark
+        self.out_dir = out_dir.rstrip("/")
+        self.live_metrics = live_metrics
+        self.hourly_windows = hourly_windows
+        self.state = {
+            topic: VersionedTable(spark, f"{self.out_dir}/state/{e.topic.split('.', 1)[1]}")
+            for topic, e in ch.ENTITIES.items()
+        }
+        self.sale_events = VersionedTable(spark, f"{self.out_dir}/state/sale_events")
+        self.metrics = VersionedTable(spark, f"{self.out_dir}/views/store_metrics")
+        self.hourly = VersionedTable(spark, f"{self.out_dir}/views/hourly_store_sales")
+
+    def reject_path(self, batch_id: int) -> str:
+        return f"{self.out_dir}/rejects/batch={batch_id:012d}"
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        classified = classify(distinct_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            self._process(classified, batch_id)
+        finally:
+            classified.unpersist()
+
+    def _process(self, classified: DataFrame, batch_id: int) -> None:
+        topics = {r["topic"] for r in classified.select("topic").distinct().collect()}
+        keyless = [
+            ch.keyless_records(classified, e).select(
+                "topic", "partition", "offset", "timestamp", "key", "value",
+                F.lit("missing_key").alias("reason"))
+            for e in ch.ENTITIES.values()
+        ]
+        rejects = rejected(classified)
+        for k in keyless:
+            rejects = rejects.unionByName(k)
+        rejects.write.mode("overwrite").parquet(self.reject_path(batch_id))
+
+        for topic, entity in ch.ENTITIES.items():
+            if topic not in topics:
+                continue
+            batch_red = ch.reduce_changes(ch.keyed_changes(classified, entity), entity)
+            table = self.state[topic]
+            prev = table.read_before(batch_id)
+            merged = batch_red if prev is None else ch.merge_reduced(prev, batch_red, entity)
+            table.write(merged, batch_id)
+            if topic == ch.SALES.topic:
+                self._update_sale_views(prev, table.read_before(batch_id + 1), batch_red,
+                                        batch_id)
+
+        if ch.SALES.topic in topics:
+            events = ch.valid_sale_events(classified.select(
+                "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
+            )).select("sale_id").distinct()
+            prev_ev = self.sale_events.read_before(batch_id)
+            if prev_ev is not None:
+                events = prev_ev.unionByName(events).distinct()
+            self.sale_events.write(events, batch_id)
+
+    def _update_sale_views(self, prev: DataFrame | None, new: DataFrame,
+                           batch_red: DataFrame, batch_id: int) -> None:
+        if not (self.live_metrics or self.hourly_windows):
+            return
+        changed = batch_red.select("sale_id")
+        new_rows = ch.apply_reduced(None, new.join(changed, "sale_id", "left_semi"), ch.SALES)
+        old_rows = (
+            None if prev is None
+            else ch.apply_reduced(None, prev.join(changed, "sale_id", "left_semi"), ch.SALES)
+        )
+        if self.live_metrics:
+            parts = [store_contributions(new_rows, 1)]
+            if old_rows is not None:
+                parts.append(store_contributions(old_rows, -1))
+            self.metrics.write(_fold(self.metrics.read_before(batch_id), parts, ["store_id"]),
+                               batch_id)
+        if self.hourly_windows:
+            parts = [hourly_contributions(new_rows, 1)]
+            if old_rows is not None:
+                parts.append(hourly_contributions(old_rows, -1))
+            self.hourly.write(
+                _fold(self.hourly.read_before(batch_id), parts, ["window_start", "store_id"]),
+                batch_id,
+            )
+
+    # Views of the maintained state -------------------------------------------------
+
+    def current(self, topic: str, start: DataFrame | None = None) -> DataFrame:
+        """The entity's current table: `start` with every change applied."""
+        entity = ch.ENTITIES[topic]
+        reduced = self.state[topic].latest()
+        if reduced is None:
+            if start is not None:
+                return start.select(*entity.names)
+            return self.spark.createDataFrame(
+                [], ", ".join(f"{c} {entity.spark_type(t)}" for c, t in entity.columns))
+        return ch.apply_reduced(start, reduced, entity)
+
+    def rejects(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.out_dir}/rejects")
+
+    def store_metrics(self) -> DataFrame:
+        m = self.metrics.latest()
+        if m is None:
+            return self.spark.createDataFrame(
+                [], "store_id string, sales_total double, sales_count bigint, "
+                    "avg_order_value double, items_total bigint")
+        return m.select(
+            "store_id",
+            F.col("s_total").cast("double").alias("sales_total"),
+            F.col("n").cast("bigint").alias("sales_count"),
+            F.try_divide(F.col("s_total").cast("double"), F.col("n_total")).alias("avg_order_value"),
+            F.col("s_items").cast("bigint").alias("items_total"),
+        )
+
+    def hourly_store_sales(self) -> DataFrame:
+        h = self.hourly.latest()
+        if h is None:
+            return self.spark.createDataFrame(
+                [], "window_start timestamp_ntz, store_id string, sales_total double, "
+                    "sales_count bigint")
+        return h.select(
+            "window_start", "store_id",
+            F.col("s_total").cast("double").alias("sales_total"),
+            F.col("n").cast("bigint").alias("sales_count"),
+        )
+
+    def baskets(self) -> tuple[DataFrame, DataFrame]:
+        """(baskets of valid sales with lines, valid sales without any line)."""
+        events = self.sale_events.latest()
+        if events is None:
+            events = self.spark.createDataFrame([], "sale_id bigint")
+        lines = self.current(ch.SALES_ITEMS.topic)
+        per_sale = lines.groupBy("sale_id").agg(
+            F.array_sort(F.collect_list(F.struct("line_n", "product_id"))).alias("_l"),
+            F.count(F.lit(1)).cast("int").alias("line_count"),
+        )
+        found = events.join(per_sale, "sale_id").select(
+            "sale_id",
+            F.filter(F.transform("_l", lambda x: x["product_id"]),
+                     lambda p: p.isNotNull()).alias("basket_products"),
+            "line_count",
+        )
+        dropped = events.join(per_sale, "sale_id", "left_anti")
+        return found, dropped
