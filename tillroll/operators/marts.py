@@ -39,17 +39,6 @@ def daily_sales_summary(sales: DataFrame) -> DataFrame:
     )
 
 
-DAILY_SALES_SUMMARY_SQL = """
-SELECT CAST(sale_datetime AS DATE) AS date,
-       COALESCE(SUM(total_amount), 0)::DOUBLE AS total_sales,
-       COUNT(*) AS total_orders,
-       AVG(total_amount)::DOUBLE AS avg_order_value,
-       COUNT(DISTINCT customer_id) AS total_customers,
-       COALESCE(SUM(items_count), 0)::BIGINT AS total_items
-FROM sale_headers GROUP BY 1 ORDER BY 1
-"""
-
-
 def store_analysis(sales: DataFrame) -> DataFrame:
     """Revenue, orders, mean order value, items and distinct customers per store."""
     return (
@@ -65,17 +54,6 @@ def store_analysis(sales: DataFrame) -> DataFrame:
     )
 
 
-STORE_ANALYSIS_SQL = """
-SELECT store_id,
-       COALESCE(SUM(total_amount), 0)::DOUBLE AS total_sales,
-       COUNT(*) AS total_orders,
-       AVG(total_amount)::DOUBLE AS avg_order_value,
-       COALESCE(SUM(items_count), 0)::BIGINT AS total_items,
-       COUNT(DISTINCT customer_id) AS unique_customers
-FROM sale_headers GROUP BY 1 ORDER BY 2 DESC
-"""
-
-
 def _line_revenue() -> F.Column:
     """quantity * unit_price as an exact decimal, null unless both are present."""
     return F.col("quantity").cast("decimal(20,6)") * F.col("unit_price")
@@ -104,19 +82,6 @@ def top_products(items: DataFrame, sales: DataFrame, k: int = 50) -> DataFrame:
     )
 
 
-TOP_PRODUCTS_SQL = """
-WITH p AS (
-  SELECT product_id, SUM(quantity)::DOUBLE AS total_quantity,
-         COALESCE(SUM(quantity::DECIMAL(20,6) * unit_price), 0)::DOUBLE AS total_revenue,
-         COUNT(DISTINCT sale_id) AS total_orders
-  FROM sales_items WHERE sale_id IN (SELECT sale_id FROM sale_headers)
-  GROUP BY product_id)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(total_revenue, 2) DESC, product_id) AS INTEGER) AS rank,
-       product_id, total_quantity, total_revenue, total_orders
-FROM p ORDER BY rank LIMIT 50
-"""
-
-
 def customer_analysis(sales: DataFrame, k: int = 100) -> DataFrame:
     """The k customers with the highest spend, with orders, mean, dates and stores."""
     per_customer = sales.groupBy("customer_id").agg(
@@ -134,20 +99,6 @@ def customer_analysis(sales: DataFrame, k: int = 100) -> DataFrame:
     )
 
 
-CUSTOMER_ANALYSIS_SQL = """
-WITH c AS (
-  SELECT customer_id, COALESCE(SUM(total_amount), 0)::DOUBLE AS total_spent,
-         COUNT(*) AS total_orders, AVG(total_amount)::DOUBLE AS avg_order_value,
-         MIN(sale_datetime) AS first_purchase, MAX(sale_datetime) AS last_purchase,
-         COUNT(DISTINCT store_id) AS stores_visited
-  FROM sale_headers GROUP BY customer_id)
-SELECT CAST(ROW_NUMBER() OVER (ORDER BY ROUND(total_spent, 2) DESC, customer_id NULLS LAST) AS INTEGER) AS rank,
-       customer_id, total_spent, total_orders, avg_order_value, first_purchase, last_purchase,
-       stores_visited
-FROM c ORDER BY rank LIMIT 100
-"""
-
-
 def category_analysis(items: DataFrame, sales: DataFrame, products: DataFrame) -> DataFrame:
     """Revenue, quantity and orders per (category, subcategory) of known products."""
     lines = _lines_with_header(items, sales).join(
@@ -164,17 +115,6 @@ def category_analysis(items: DataFrame, sales: DataFrame, products: DataFrame) -
     )
 
 
-CATEGORY_ANALYSIS_SQL = """
-SELECT p.category, p.subcategory,
-       COALESCE(SUM(i.quantity::DECIMAL(20,6) * i.unit_price), 0)::DOUBLE AS total_revenue,
-       COALESCE(SUM(i.quantity), 0)::DOUBLE AS total_quantity,
-       COUNT(DISTINCT i.sale_id) AS total_orders
-FROM sales_items i JOIN products p USING (product_id)
-WHERE i.sale_id IN (SELECT sale_id FROM sale_headers)
-GROUP BY 1, 2 ORDER BY 3 DESC
-"""
-
-
 def monthly_sales_by_store(sales: DataFrame, year: int | None = None) -> DataFrame:
     """Revenue per (year, month, store) with Spanish month names."""
     dated = sales.where(F.col("sale_datetime").isNotNull()).withColumns(
@@ -196,16 +136,6 @@ def monthly_sales_by_store(sales: DataFrame, year: int | None = None) -> DataFra
     )
 
 
-MONTHLY_SALES_BY_STORE_SQL = """
-SELECT CAST(year(sale_datetime) AS INTEGER) AS year, CAST(month(sale_datetime) AS INTEGER) AS month,
-       (['Enero','Febrero','Marzo','Abril','Mayo','Junio','Julio','Agosto','Septiembre',
-         'Octubre','Noviembre','Diciembre'])[month(sale_datetime)] AS month_name,
-       store_id, COALESCE(SUM(total_amount), 0)::DOUBLE AS total_sales
-FROM sale_headers WHERE sale_datetime IS NOT NULL
-GROUP BY 1, 2, 3, 4 ORDER BY 1, 2, 4
-"""
-
-
 def table_audit(sales: DataFrame, items: DataFrame, products: DataFrame,
                 customers: DataFrame) -> DataFrame:
     """Row counts and control totals of the store tables."""
@@ -230,15 +160,6 @@ def table_audit(sales: DataFrame, items: DataFrame, products: DataFrame,
     return out
 
 
-TABLE_AUDIT_SQL = """
-SELECT 'sale_headers' AS table_name, COUNT(*) AS rows, SUM(total_amount)::DOUBLE AS revenue,
-       COUNT(DISTINCT sale_id) AS orders FROM sale_headers
-UNION ALL SELECT 'sales_items', COUNT(*), SUM(net_amount)::DOUBLE, COUNT(DISTINCT sale_id) FROM sales_items
-UNION ALL SELECT 'products', COUNT(*), NULL, NULL FROM products
-UNION ALL SELECT 'customers', COUNT(*), NULL, NULL FROM customers
-"""
-
-
 def mart_reconciliation(sales: DataFrame, daily: DataFrame, stores: DataFrame) -> DataFrame:
     """Checks that daily and store marts add up to the sales table."""
     d = daily.agg(F.sum("total_sales").alias("ds"), F.sum("total_orders").alias("do"))
