@@ -14,13 +14,13 @@ MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 
 
 def strip_blanks(c: Column) -> Column:
-    """Remove leading and trailing spaces and tabs (Spark's trim keeps tabs)."""
-    return F.regexp_replace(c, r"^[ \t]+|[ \t]+$", "")
+    """Remove leading and trailing spaces and tabs (Spark's one-argument trim keeps tabs)."""
+    return F.btrim(c, F.lit(" \t"))
 
 
 def strip_white(c: Column) -> Column:
-    """Remove leading and trailing white space of any kind."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    """Remove leading and trailing white space (space, tab, line breaks, form feeds)."""
+    return F.btrim(c, F.lit(" \t\n\r\f\v"))
 
 
 def is_plain_number(c: Column) -> Column:

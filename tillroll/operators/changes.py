@@ -112,15 +112,17 @@ def keyed_changes(classified: DataFrame, entity: Entity) -> DataFrame:
     return keyed.where(present)
 
 
-def keyless_records(classified: DataFrame, entity: Entity) -> DataFrame:
-    """Routed records of the entity's topic that lack a usable key."""
-    routed = classified.where(
-        (F.col("topic") == entity.topic) & (F.col("status") == "routed")
-    )
+def lacks_key(entity: Entity) -> Column:
+    """True for a routed record of the entity's topic without a usable key."""
     missing = F.lit(False)
     for k in entity.keys:
         missing = missing | whole_number(F.col("fields")[k]).isNull()
-    return routed.where(missing)
+    return (F.col("topic") == entity.topic) & (F.col("status") == "routed") & missing
+
+
+def keyless_records(classified: DataFrame, entity: Entity) -> DataFrame:
+    """Routed records of the entity's topic that lack a usable key."""
+    return classified.where(lacks_key(entity))
 
 
 def reduce_changes(changes: DataFrame, entity: Entity) -> DataFrame:

@@ -18,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 MIN_SUPPORT = 5
 TOP_NEIGHBOURS = 100
 TOP_RECOMMENDATIONS = 5
@@ -28,8 +30,17 @@ PAIR_CHUNK = 64
 
 
 def baskets(items: DataFrame) -> DataFrame:
-    """Distinct (sale_id, product_id) of the sale lines; quantity plays no part."""
-    return items.where(F.col("product_id").isNotNull()).select("sale_id", "product_id").distinct()
+    """Distinct (sale_id, product_id) of the sale lines; quantity plays no part.
+
+    The lines are hash-partitioned by sale first, so the de-duplication and every
+    later per-sale step (basket sizes, candidate scoring) reuse that partitioning.
+    The partition count is fixed to the session's shuffle partitions: baskets are
+    small but every later step multiplies them (pairs, candidates), so adaptive
+    coalescing of this shuffle into a few partitions would serialise that work.
+    """
+    lines = items.where(F.col("product_id").isNotNull()).select("sale_id", "product_id")
+    n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(n, "sale_id").dropDuplicates(["sale_id", "product_id"])
 
 
 def sale_baskets(items: DataFrame, sales: DataFrame) -> DataFrame:
@@ -156,24 +167,47 @@ def train(items: DataFrame, sales: DataFrame | None = None,
     weights = None
     if half_life_months is not None and half_life_months > 0:
         weights = recency_weights(items, sales, half_life_months)
-    wb = weighted_baskets(items, weights)
+    # The weighted baskets feed support, pairing and sizes; they are written once.
+    wb = materialize(weighted_baskets(items, weights))
     model = top_neighbors(item_similarity(wb, min_support), k)
     support = item_support(wb).select(F.col("product_id").alias("item"), "support")
     return model, support
 
 
-def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS) -> DataFrame:
-    """Top k products per sale by summed similarity to its basket, basket items excluded."""
-    b = baskets(items)
-    cand = (
-        b.join(model.select(F.col("item").alias("product_id"), "neighbor", "sim"), "product_id")
-        .groupBy("sale_id", F.col("neighbor").alias("product_id"))
-        .agg(F.sum("sim").alias("score"))
-        .join(b, ["sale_id", "product_id"], "left_anti")
+# Largest model, in rows, that is broadcast to the scoring tasks.  The model has at
+# most TOP_NEIGHBOURS rows per catalogue item, so its size is bounded by the
+# catalogue, not by the sales; larger models are joined with a shuffle instead.
+BROADCAST_MODEL_ROWS = 5_000_000
+
+
+def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
+              basket_rows: DataFrame | None = None,
+              broadcast_rows: int = BROADCAST_MODEL_ROWS) -> DataFrame:
+    """Top k products per sale by summed similarity to its basket, basket items excluded.
+
+    `basket_rows` may pass baskets already computed from `items`.  The baskets
+    are partitioned by sale; when the model's row count is within
+    `broadcast_rows` it is broadcast, so candidates are produced, summed, cleared
+    of basket items and ranked without another shuffle.  Basket items are
+    excluded inside the same aggregate: basket rows join the candidates with a
+    flag, and any (sale, product) carrying the flag is dropped.
+    """
+    b = basket_rows if basket_rows is not None else baskets(items)
+    m = model.select(F.col("item").alias("product_id"), "neighbor", "sim")
+    if model.count() <= broadcast_rows:
+        m = F.broadcast(m)
+    cand = b.join(m, "product_id").select(
+        "sale_id", F.col("neighbor").alias("product_id"), "sim", F.lit(False).alias("in_basket"))
+    own = b.select("sale_id", "product_id", F.lit(0.0).alias("sim"), F.lit(True).alias("in_basket"))
+    scored = (
+        cand.unionByName(own)
+        .groupBy("sale_id", "product_id")
+        .agg(F.sum("sim").alias("score"), F.max("in_basket").alias("in_basket"))
+        .where(~F.col("in_basket"))
     )
     w = Window.partitionBy("sale_id").orderBy(F.desc(F.round("score", 9)), F.asc("product_id"))
     return (
-        cand.withColumn("rank", F.row_number().over(w).cast("int"))
+        scored.withColumn("rank", F.row_number().over(w).cast("int"))
         .where(F.col("rank") <= k)
         .select("sale_id", "rank", "product_id", "score")
     )
@@ -208,3 +242,45 @@ def enrich(recs: DataFrame, products: DataFrame) -> DataFrame:
         F.coalesce(F.col("_n"), product_label(F.col("product_id"))).alias("product_name"),
         F.coalesce(F.col("_c"), F.lit(UNKNOWN_CATEGORY)).alias("category"),
     )
+
+
+ALGO = "itemcf_cosine_v1"
+
+
+def recommendation_documents(sales: DataFrame, items: DataFrame, recs: DataFrame,
+                             products: DataFrame, algo: str = ALGO) -> DataFrame:
+    """One recommendation document per sale that has lines.
+
+    `recs` are a sale's ranked recommendations (recommend).  basket_products
+    lists the sale's lines in line order, repeats kept; entries carry name,
+    category, score, percentages and ranking, best first; a sale without
+    candidates gets an empty list.
+    """
+    scored = enrich(percentages(recs), products)
+    entry = F.struct(
+        F.col("rank").alias("_rank"),
+        F.col("product_id"), F.col("product_name"), F.col("category"),
+        F.col("score").alias("relevancia"), F.col("score"),
+        F.col("relevancia_percentage"), F.col("relevancia_percentage").alias("score_percentage"),
+        F.col("confidence_percentage"), F.col("rank").alias("ranking"),
+        F.col("ranking_percentage"),
+    )
+    # At most k entries per sale, so the collected list is bounded.
+    entries = scored.groupBy("sale_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
+    baskets_by_line = items.groupBy("sale_id").agg(
+        F.array_sort(F.collect_list(F.struct("line_n", "product_id"))).alias("_b"))
+    docs = (
+        sales.select("sale_id", "customer_id", F.col("sale_datetime").alias("timestamp"))
+        .join(baskets_by_line, "sale_id")
+        .join(entries, "sale_id", "left")
+    )
+    fields = [f for f in scored.select(entry.alias("e")).schema["e"].dataType.names if f != "_rank"]
+    return docs.select(
+        "sale_id", "customer_id", "timestamp",
+        F.filter(F.transform("_b", lambda x: x["product_id"]), lambda p: p.isNotNull()).alias(
+            "basket_products"),
+        F.transform(F.coalesce(F.col("_e"), F.array()), lambda x: F.struct(*[x[f].alias(f) for f in fields])
+                    ).alias("recommendations"),
+        F.lit(algo).alias("algo"),
+        F.localtimestamp().alias("created_at"),
+    )

@@ -82,3 +82,14 @@ def recommendation_percentages(spark: SparkSession, root: str) -> DataFrame:
 def enrich_recommendations(spark: SparkSession, root: str) -> DataFrame:
     recs = recommend_for_baskets(spark, root).select("sale_id", "rank", "product_id")
     return rec.enrich(recs, read_table(spark, root, "products"))
+
+
+def recommendation_payloads(spark: SparkSession, root: str) -> DataFrame:
+    """Score every sale with lines and write one recommendation document per sale."""
+    items, sales = _items(spark, root), _sales(spark, root)
+    model = recommender_training(spark, root)
+    docs = rec.recommendation_documents(sales, items, rec.recommend(items, model),
+                                        read_table(spark, root, "products"))
+    path = new_run_dir(spark, "recommendations")
+    docs.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

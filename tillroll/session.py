@@ -41,3 +41,16 @@ def work_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the work root for one run of a job."""
     return f"{work_root(spark)}/{name}/run-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Write `df` once to the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate feeds several branches of a plan, so the input
+    is scanned and shuffled once; a lost executor re-reads the checkpoint instead
+    of recomputing the branch.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(work_root(df.sparkSession))
+    return df.checkpoint(eager=True)

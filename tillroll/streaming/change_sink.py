@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
-from tillroll.sources.messages import classify, distinct_records, rejected
+from tillroll.sources.messages import classify, distinct_records
 from tillroll.streaming.state import VersionedTable
 
 SUM = "decimal(38,2)"
@@ -97,16 +97,12 @@ class ChangeStreamSink:
 
     def _process(self, classified: DataFrame, batch_id: int) -> None:
         topics = {r["topic"] for r in classified.select("topic").distinct().collect()}
-        keyless = [
-            ch.keyless_records(classified, e).select(
-                "topic", "partition", "offset", "timestamp", "key", "value",
-                F.lit("missing_key").alias("reason"))
-            for e in ch.ENTITIES.values()
-        ]
-        rejects = rejected(classified)
-        for k in keyless:
-            rejects = rejects.unionByName(k)
-        rejects.write.mode("overwrite").parquet(self.reject_path(batch_id))
+        why = F.when(F.col("status") == "rejected", F.col("reason"))
+        for e in ch.ENTITIES.values():
+            why = why.when(ch.lacks_key(e), F.lit("missing_key"))
+        rejects = classified.withColumn("reason", why).where(F.col("reason").isNotNull())
+        rejects.select("topic", "partition", "offset", "timestamp", "key", "value", "reason").write.mode(
+            "overwrite").parquet(self.reject_path(batch_id))
 
         for topic, entity in ch.ENTITIES.items():
             if topic not in topics:

@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import changes as ch
+from tillroll.operators.recommend import train
 from tillroll.operators.reco_reports import latest_recommendations
 from tillroll.session import new_run_dir
 from tillroll.sources.messages import stream_message_files
 from tillroll.sources.tables import read_table
 from tillroll.streaming.change_sink import ChangeStreamSink
 from tillroll.streaming.feeds import RecommendationFeed, ingest_counts, stored_feed
+from tillroll.streaming.scoring import ScoringSink, published_documents
 
 MESSAGES_FILE = "erp_messages.parquet"
 LIVE_REFRESH = "5 seconds"
@@ -136,3 +138,24 @@ def stream_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
     q.awaitTermination()
     return spark.read.parquet(f"{out}/updates").groupBy("topic", "partition", "status").agg(
         F.max_by("messages", "batch_id").alias("messages"))
+
+
+def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Score streamed sales with the trained model; one document per sale with lines.
+
+    The model is trained from the stored sale lines; the streamed sales and lines
+    are merged as they arrive and every changed sale is scored again.  The
+    documents are also written as keyed records for the recommendations topic.
+    """
+    out = new_run_dir(spark, "scoring")
+    model, support = train(read_table(spark, root, "sales_items"))
+    model.write.mode("overwrite").parquet(f"{out}/model/item_sim")
+    support.write.mode("overwrite").parquet(f"{out}/model/item_support")
+    sink = ScoringSink(spark, out, spark.read.parquet(f"{out}/model/item_sim"),
+                       read_table(spark, root, "products"))
+    start_foreach_batch(_messages_stream(spark, root), sink, f"{out}/checkpoint").awaitTermination()
+    docs = sink.recommendations()
+    if docs is None:
+        return spark.createDataFrame([], "sale_id bigint")
+    published_documents(docs).write.mode("overwrite").json(f"{out}/published")
+    return docs
