@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import recommend as rec
-from tillroll.session import new_run_dir
+from tillroll.session import materialize, new_run_dir
 from tillroll.sources.tables import read_table
 
 
@@ -70,8 +70,10 @@ def recommender_training_decayed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recommend_for_baskets(spark: SparkSession, root: str) -> DataFrame:
+    """Top-5 recommendations per sale from a model trained on the same lines."""
     items = _items(spark, root)
-    model, _ = rec.train(items, None, None)
+    # The model is written once: scoring checks its size and then joins it.
+    model = materialize(rec.train(items, None, None)[0])
     return rec.recommend(items, model)
 
 

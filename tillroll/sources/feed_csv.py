@@ -54,12 +54,10 @@ def _bytes(c: Column) -> Column:
 
 def detect_encoding(raw: DataFrame) -> str:
     """UTF-8 when every field's bytes are valid UTF-8, else ISO-8859-1 (or refuse)."""
-    valid = F.lit(True)
-    c1 = F.lit(False)
-    for name in raw.columns:
-        col = F.col(f"`{name}`")
-        valid = valid & F.coalesce(F.is_valid_utf8(_bytes(col)), F.lit(True))
-        c1 = c1 | F.coalesce(col.rlike("[\u0080-\u009f]"), F.lit(False))
+    # All fields of a row joined by an ASCII separator: one check per row.
+    line = F.concat_ws("\n", *[F.col(f"`{name}`") for name in raw.columns])
+    valid = F.is_valid_utf8(_bytes(line))
+    c1 = line.rlike("[\u0080-\u009f]")
     row = raw.agg(F.bool_and(valid).alias("utf8"), F.bool_or(c1).alias("c1")).first()
     if row["utf8"] is None or row["utf8"]:
         return UTF8
