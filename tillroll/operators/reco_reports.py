@@ -63,15 +63,15 @@ def basket_detail(docs: DataFrame, items: DataFrame, products: DataFrame) -> Dat
     """Priced lines behind each document, or its stored product ids when it has no lines."""
     d = docs.select("sale_id", "basket_products")
     lines = items.join(d.select("sale_id"), "sale_id", "left_semi")
-    # The basket total is a per-sale sum over that sale's lines (a bounded group).
-    per_sale = Window.partitionBy("sale_id")
-    priced = lines.select(
+    # The basket total is a per-sale sum, combined map-side, joined back to the lines.
+    totals = lines.groupBy("sale_id").agg(
+        F.sum(F.coalesce(F.col("net_amount"), F.lit(0))).cast("double").alias("basket_total"))
+    priced = lines.join(totals, "sale_id").select(
         "sale_id", "line_n", "product_id", "quantity",
         F.col("unit_price").cast("double").alias("unit_price"),
         F.coalesce(F.col("net_amount").cast("double"),
                    F.col("quantity") * F.col("unit_price").cast("double")).alias("subtotal"),
-        F.sum(F.coalesce(F.col("net_amount"), F.lit(0))).over(per_sale).cast("double").alias(
-            "basket_total"),
+        "basket_total",
     )
     missing = d.join(lines.select("sale_id").distinct(), "sale_id", "left_anti").select(
         "sale_id", F.posexplode("basket_products").alias("pos", "product_id")

@@ -32,15 +32,15 @@ PAIR_CHUNK = 64
 def baskets(items: DataFrame) -> DataFrame:
     """Distinct (sale_id, product_id) of the sale lines; quantity plays no part.
 
-    The lines are hash-partitioned by sale first, so the de-duplication and every
-    later per-sale step (basket sizes, candidate scoring) reuse that partitioning.
-    The partition count is fixed to the session's shuffle partitions: baskets are
-    small but every later step multiplies them (pairs, candidates), so adaptive
-    coalescing of this shuffle into a few partitions would serialise that work.
+    The lines are hash-partitioned by (sale, product), so a sale holding a large
+    share of all lines is spread over many tasks.  The partition count is fixed
+    to the session's shuffle partitions: baskets are small but every later step
+    multiplies them (pairs, candidates), so adaptive coalescing of this shuffle
+    into a few partitions would serialise that work.
     """
     lines = items.where(F.col("product_id").isNotNull()).select("sale_id", "product_id")
     n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(n, "sale_id").dropDuplicates(["sale_id", "product_id"])
+    return lines.repartition(n, "sale_id", "product_id").dropDuplicates(["sale_id", "product_id"])
 
 
 def sale_baskets(items: DataFrame, sales: DataFrame) -> DataFrame:
@@ -185,12 +185,13 @@ def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
               broadcast_rows: int = BROADCAST_MODEL_ROWS) -> DataFrame:
     """Top k products per sale by summed similarity to its basket, basket items excluded.
 
-    `basket_rows` may pass baskets already computed from `items`.  The baskets
-    are partitioned by sale; when the model's row count is within
-    `broadcast_rows` it is broadcast, so candidates are produced, summed, cleared
-    of basket items and ranked without another shuffle.  Basket items are
-    excluded inside the same aggregate: basket rows join the candidates with a
-    flag, and any (sale, product) carrying the flag is dropped.
+    `basket_rows` may pass baskets already computed from `items`.  When the
+    model's row count is within `broadcast_rows` it is broadcast, so candidates
+    are produced where the baskets lie.  Candidates are summed per (sale,
+    product) with map-side combining, and basket items are excluded inside the
+    same aggregate: basket rows join the candidates with a flag, and any (sale,
+    product) carrying the flag is dropped.  The per-sale top k then keeps at most
+    k rows per sale and task before its shuffle.
     """
     b = basket_rows if basket_rows is not None else baskets(items)
     m = model.select(F.col("item").alias("product_id"), "neighbor", "sim")

@@ -7,6 +7,7 @@ job never falls back to a machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -27,14 +28,22 @@ def apply_recommended_conf(spark: SparkSession) -> None:
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables, from the session's checkpoint setting."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    """The shared folder for written tables, from the session's checkpoint setting.
+
+    A local session without the setting (a laptop, a test) gets a fresh folder of
+    its own; on a cluster the setting is required, since a machine-local folder
+    would not be visible to the executors.
+    """
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor shares"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor shares"
+            )
+        root = tempfile.mkdtemp(prefix="run-tillroll-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -50,7 +59,5 @@ def materialize(df):
     is scanned and shuffled once; a lost executor re-reads the checkpoint instead
     of recomputing the branch.
     """
-    sc = df.sparkSession.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(work_root(df.sparkSession))
+    work_root(df.sparkSession)
     return df.checkpoint(eager=True)
