@@ -113,3 +113,16 @@ def test_backfill_keeps_values(spark):
     assert len(got[1].phone) == 12 and 25 <= got[1].age <= 65
     again = {r.customer_id: r for r in dimensions.backfill_customers(cust.repartition(3)).collect()}
     assert again[1] == got[1]
+
+
+def test_write_tables_round_trip(spark, tmp_path, data_dir):
+    from tillroll.sources.tables import TABLE_COLUMNS, read_table, scan, write_tables
+
+    root = f"{data_dir}/sf0.001"
+    tables = {n: read_table(spark, root, n) for n in TABLE_COLUMNS}
+    paths = write_tables(tables, str(tmp_path / "csv"), fmt="csv")
+    back = spark.read.option("header", True).csv(paths["products"])
+    assert back.columns == TABLE_COLUMNS["products"] and back.count() == tables["products"].count()
+    ids = spark.createDataFrame([(1,), (2,), (2,)], "product_id bigint")
+    picked = scan(spark, root, "products", ["product_id", "name"], ids=ids)
+    assert sorted(r.product_id for r in picked.collect()) == [1, 2]
