@@ -6,8 +6,6 @@ over the columns side by side; nothing is collected to the driver.
 
 from __future__ import annotations
 
-from itertools import product
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,20 +70,26 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both are present.
 
     r is null with fewer than two such rows or when either column is constant
-    over them; the diagonal is exactly 1 where defined.
+    over them; the diagonal is exactly 1 where defined.  Each unordered pair is
+    computed once, in one aggregate over all pairs, and mirrored.
     """
     cells = []
-    for a, b in product(columns, columns):
-        both = F.col(a).isNotNull() & F.col(b).isNotNull()
-        x = F.when(both, F.col(a).cast("double"))
-        y = F.when(both, F.col(b).cast("double"))
-        cov = F.covar_samp(x, y)
-        sx, sy = F.stddev_samp(x), F.stddev_samp(y)
-        r = F.try_divide(cov, sx * sy)
-        r = F.when((F.count(x) >= 2) & (sx > 0) & (sy > 0), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        if a == b:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-    # One aggregate computes all pairs; the array is then exploded to long form.
+    for i, a in enumerate(columns):
+        for b in columns[i:]:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x = F.when(both, F.col(a).cast("double"))
+            y = F.when(both, F.col(b).cast("double"))
+            sx = F.stddev_samp(x)
+            if a == b:
+                r = F.when((F.count(x) >= 2) & (sx > 0), F.lit(1.0))
+            else:
+                sy = F.stddev_samp(y)
+                r = F.when(
+                    (F.count(x) >= 2) & (sx > 0) & (sy > 0),
+                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_samp(x, y), sx * sy))),
+                )
+            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
+            if a != b:
+                cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
     agg = df.agg(*[c.alias(f"_c{i}") for i, c in enumerate(cells)])
     return agg.select(F.inline(F.array(*[F.col(f"_c{i}") for i in range(len(cells))])))
