@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
 from tillroll.session import new_run_dir
@@ -39,7 +40,14 @@ def merge_sale_line_changes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def valid_sale_events(spark: SparkSession, root: str) -> DataFrame:
-    """Valid sale records; the count of invalid ones is written beside them."""
+    """Valid sale records; the count of invalid sale records is written beside them."""
     messages = msg.read_messages(spark, root)
-    events = ch.valid_sale_events(messages)
+    path = new_run_dir(spark, "sale_events")
+    ch.valid_sale_events(messages).write.mode("overwrite").parquet(f"{path}/events")
+    events = spark.read.parquet(f"{path}/events")
+    sale_records = msg.distinct_records(messages.where(F.col("topic") == ch.SALES.topic))
+    invalid = sale_records.join(events.select("partition", "offset"), ["partition", "offset"],
+                                "left_anti")
+    invalid.agg(F.count(F.lit(1)).alias("invalid_sale_records")).write.mode("overwrite").parquet(
+        f"{path}/invalid_count")
     return events

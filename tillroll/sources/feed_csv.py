@@ -16,6 +16,8 @@ windows-1252 characters.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,8 @@ CP1252_HIGH = (
 )
 C1_CONTROLS = "".join(chr(b) for b in range(0x80, 0xA0))
 
+log = logging.getLogger(__name__)
+
 
 class EncodingRefused(ValueError):
     """The input holds windows-1252 bytes and no encoding was given."""
@@ -88,5 +92,6 @@ def read_feed_csv(spark: SparkSession, path: str, encoding: str | None = None,
     """
     raw = _raw_fields(spark, path, multi_line)
     used = encoding or detect_encoding(raw)
+    log.info("reading %s as %s%s", path, used, "" if encoding else " (detected)")
     decode = _decoder(used if encoding is None else encoding)
     return raw.select([decode(F.col(f"`{c}`")).alias(c) for c in raw.columns]), used

@@ -41,13 +41,17 @@ def store_contributions(sales: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def hour_start(t) -> F.Column:
+    """Start of the hour of a zone-less time, built from its parts (no time zone involved)."""
+    return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
 def hourly_contributions(sales: DataFrame, sign: int) -> DataFrame:
     """Per (hour window, store) sums of the given current sale rows, multiplied by sign."""
     s = F.lit(sign)
     return (
         sales.where(F.col("store_id").isNotNull() & F.col("sale_datetime").isNotNull())
-        .groupBy(F.date_trunc("hour", "sale_datetime").cast("timestamp_ntz").alias("window_start"),
-                 "store_id")
+        .groupBy(hour_start(F.col("sale_datetime")).alias("window_start"), "store_id")
         .agg(
             (F.coalesce(F.sum("total_amount"), F.lit(0)) * s).cast(SUM).alias("s_total"),
             (F.count(F.lit(1)) * s).alias("n"),
