@@ -77,32 +77,80 @@ def _time(v):
         return None
 
 
-SALE_CASTS = {"sale_datetime": _time, "customer_id": _int, "store_id": lambda v: v,
-              "payment_type": lambda v: v, "items_count": _int, "gross_amount": _money,
-              "discount_header": _money, "tax": _money, "total_amount": _money}
+def _double(v):
+    if v is None or isinstance(v, bool):
+        return None
+    try:
+        return float(v)
+    except (TypeError, ValueError):
+        return None
+
+
+def _date(v):
+    try:
+        return dt.datetime.strptime(v, "%Y-%m-%d").date() if isinstance(v, str) and len(v) == 10 else None
+    except ValueError:
+        return None
+
+
+def _text(v):
+    if v is None or isinstance(v, str):
+        return v
+    return json.dumps(v)
 
 
+SALE_CASTS = {"sale_datetime": _time, "customer_id": _int, "store_id": _text,
+              "payment_type": _text, "items_count": _int, "gross_amount": _money,
+              "discount_header": _money, "tax": _money, "total_amount": _money}
+
+ENTITY_CASES = {
+    "sales": ("sale_headers", ch.SALES, SALE_CASTS),
+    "products": ("products", ch.PRODUCTS, {
+        "name": _text, "category": _text, "subcategory": _text, "unit_price": _money,
+        "unit_cost": _money, "supplier_code": _text, "stock": _int, "created_at": _date,
+        "active": _int}),
+    "customers": ("customers", ch.CUSTOMERS, {
+        "first_name": _text, "last_name": _text, "email": _text, "phone": _text, "city": _text,
+        "state": _text, "country": _text, "segment": _text, "age": _int,
+        "registration_date": _date}),
+    "sales_items": ("sales_items", ch.SALES_ITEMS, {
+        "product_id": _int, "quantity": _double, "unit_price": _money, "gross_amount": _money,
+        "line_discount": _money, "net_amount": _money}),
+}
+
+
+@pytest.mark.parametrize("entity", sorted(ENTITY_CASES))
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_sale_merge_matches_replay(spark, data_dir, scale):
+def test_merge_matches_replay(spark, data_dir, scale, entity):
     root = f"{data_dir}/{scale}"
+    table, spec, casts = ENTITY_CASES[entity]
+    keys = spec.keys
     state = {}
-    for r in pq.read_table(f"{root}/sale_headers.parquet").to_pylist():
-        r.pop("ingest_seq")
-        state[r["sale_id"]] = r
+    for r in pq.read_table(f"{root}/{table}.parquet").to_pylist():
+        r.pop("ingest_seq", None)
+        state[tuple(r[k] for k in keys)] = r
     routed = []
     for r in _records(root):
         status, _, obj = _classify(r["value"])
-        if r["topic"] == "erp.sales" and status == "routed" and _int(obj.get("sale_id")) is not None:
+        if r["topic"] == spec.topic and status == "routed" and all(_int(obj.get(k)) is not None for k in keys):
             routed.append(((r["offset"], r["partition"]), obj))
     for _, obj in sorted(routed, key=lambda x: x[0]):
-        key = _int(obj["sale_id"])
-        row = state.setdefault(key, {c: None for c in ["sale_id", *SALE_CASTS]} | {"sale_id": key})
-        for field, cast in SALE_CASTS.items():
+        key = tuple(_int(obj[k]) for k in keys)
+        row = state.setdefault(key, {**{c: None for c in casts}, **dict(zip(keys, key))})
+        for field, cast in casts.items():
             if field in obj:
                 row[field] = cast(obj[field])
-    merged = ch.merge_changes(spark.read.parquet(f"{root}/sale_headers.parquet").drop("ingest_seq"),
-                              msg.read_messages(spark, root), ch.SALES)
-    got = {r.sale_id: r.asDict() for r in merged.collect()}
+    start = spark.read.parquet(f"{root}/{table}.parquet")
+    if "ingest_seq" in start.columns:
+        start = start.drop("ingest_seq")
+    merged = ch.merge_changes(start, msg.read_messages(spark, root), spec)
+    got = {tuple(r[k] for k in keys): r.asDict() for r in merged.collect()}
     assert set(got) == set(state)
-    diffs = [(k, c, got[k][c], state[k][c]) for k in state for c in SALE_CASTS if got[k][c] != state[k][c]]
+
+    def same(a, b):
+        if isinstance(a, float) and isinstance(b, float):
+            return abs(a - b) <= 1e-9 * max(1.0, abs(b))
+        return a == b
+
+    diffs = [(k, c, got[k][c], state[k][c]) for k in state for c in casts if not same(got[k][c], state[k][c])]
     assert not diffs, diffs[:5]
