@@ -70,26 +70,31 @@ def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
     """Pearson r of every ordered column pair over rows where both are present.
 
     r is null with fewer than two such rows or when either column is constant
-    over them; the diagonal is exactly 1 where defined.  Each unordered pair is
-    computed once, in one aggregate over all pairs, and mirrored.
+    over them; the diagonal is exactly 1 where defined.  Each row is unfolded
+    into one (x, y) row per unordered column pair, the pairs are aggregated as
+    groups, and each result is mirrored.
     """
-    cells = []
-    for i, a in enumerate(columns):
-        for b in columns[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            x = F.when(both, F.col(a).cast("double"))
-            y = F.when(both, F.col(b).cast("double"))
-            sx = F.stddev_samp(x)
-            if a == b:
-                r = F.when((F.count(x) >= 2) & (sx > 0), F.lit(1.0))
-            else:
-                sy = F.stddev_samp(y)
-                r = F.when(
-                    (F.count(x) >= 2) & (sx > 0) & (sy > 0),
-                    F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.covar_samp(x, y), sx * sy))),
-                )
-            cells.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-            if a != b:
-                cells.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    agg = df.agg(*[c.alias(f"_c{i}") for i, c in enumerate(cells)])
-    return agg.select(F.inline(F.array(*[F.col(f"_c{i}") for i in range(len(cells))])))
+    pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i:]]
+    unfolded = df.select(F.inline(F.array(*[
+        F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+        for a, b in pairs
+    ]))).where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    stats = unfolded.groupBy("col_a", "col_b").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.covar_samp("x", "y").alias("cv"),
+        F.stddev_samp("x").alias("sx"),
+        F.stddev_samp("y").alias("sy"),
+    )
+    defined = (F.col("n") >= 2) & (F.col("sx") > 0) & (F.col("sy") > 0)
+    r = F.when(defined & (F.col("col_a") == F.col("col_b")), F.lit(1.0)).when(
+        defined,
+        F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.try_divide(F.col("cv"), F.col("sx") * F.col("sy")))),
+    )
+    cells = stats.select("col_a", "col_b", r.alias("r"))
+    mirrored = cells.where(F.col("col_a") != F.col("col_b")).select(
+        F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    all_pairs = df.sparkSession.createDataFrame(
+        [(a, b) for a in columns for b in columns], "col_a string, col_b string")
+    # Pairs with no common row still get a (null) cell: one row per ordered pair.
+    return all_pairs.join(cells.unionByName(mirrored), ["col_a", "col_b"], "left")
