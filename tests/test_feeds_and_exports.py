@@ -14,6 +14,7 @@ import pytest
 from tests.test_changes_brute_force import _classify, _records
 from tillroll.plans import publish
 from tillroll.streaming import jobs as streams
+from tillroll.streaming.state import VersionedTable
 
 
 def _feed_replay(root, n=50):
@@ -96,7 +97,7 @@ def test_mart_refresh_guards(spark, data_dir):
     marts_dir = f"{tempfile.mkdtemp(prefix='run-')}/marts"
     out = {r.mart: r.rows for r in publish.refresh_marts(spark, f"{data_dir}/sf0.01", marts_dir).collect()}
     assert set(out) == set(publish.MART_NAMES) and all(v > 0 for v in out.values())
-    assert spark.read.parquet(f"{marts_dir}/top_products").count() == 50
+    assert publish.read_mart(spark, marts_dir, "top_products").count() == 50
     empty_root = tempfile.mkdtemp(prefix="run-")
     sales = spark.read.parquet(f"{data_dir}/sf0.01/sale_headers.parquet")
     sales.limit(0).write.parquet(f"{empty_root}/sale_headers.parquet")
@@ -104,7 +105,10 @@ def test_mart_refresh_guards(spark, data_dir):
         publish.refresh_marts(spark, empty_root, marts_dir)
     with pytest.raises(RuntimeError):
         publish.refresh_marts(spark, tempfile.mkdtemp(prefix="run-"), marts_dir)
-    assert spark.read.parquet(f"{marts_dir}/daily_sales_summary").count() == out["daily_sales_summary"]
+    assert publish.read_mart(spark, marts_dir, "daily_sales_summary").count() == out["daily_sales_summary"]
+    again = {r.mart: r.rows for r in publish.refresh_marts(spark, f"{data_dir}/sf0.01", marts_dir).collect()}
+    assert again == out
+    assert VersionedTable(spark, f"{marts_dir}/store_analysis").versions() == [0, 1]
 
 
 def test_sales_report_export(spark, data_dir, tmp_path):

@@ -15,7 +15,7 @@ def decode_and_route_messages(spark: SparkSession, root: str) -> DataFrame:
     """Status of every distinct record; rejected records are written with their bytes."""
     records = msg.distinct_records(msg.read_messages(spark, root))
     classified = msg.classify(records)
-    msg.rejected(classified).write.mode("overwrite").parquet(new_run_dir(spark, "rejects"))
+    msg.rejected(classified).write.mode("errorifexists").parquet(new_run_dir(spark, "rejects"))
     return classified.select("topic", "partition", "offset", "entity", "status", "reason")
 
 
@@ -23,7 +23,7 @@ def _merge(spark: SparkSession, root: str, table: str, entity: ch.Entity) -> Dat
     merged = ch.merge_changes(read_table(spark, root, table), msg.read_messages(spark, root),
                               entity)
     path = new_run_dir(spark, f"current_{table}")
-    merged.write.mode("overwrite").parquet(path)
+    merged.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
@@ -43,11 +43,11 @@ def valid_sale_events(spark: SparkSession, root: str) -> DataFrame:
     """Valid sale records; the count of invalid sale records is written beside them."""
     messages = msg.read_messages(spark, root)
     path = new_run_dir(spark, "sale_events")
-    ch.valid_sale_events(messages).write.mode("overwrite").parquet(f"{path}/events")
+    ch.valid_sale_events(messages).write.mode("errorifexists").parquet(f"{path}/events")
     events = spark.read.parquet(f"{path}/events")
     sale_records = msg.distinct_records(messages.where(F.col("topic") == ch.SALES.topic))
     invalid = sale_records.join(events.select("partition", "offset"), ["partition", "offset"],
                                 "left_anti")
-    invalid.agg(F.count(F.lit(1)).alias("invalid_sale_records")).write.mode("overwrite").parquet(
+    invalid.agg(F.count(F.lit(1)).alias("invalid_sale_records")).write.mode("errorifexists").parquet(
         f"{path}/invalid_count")
     return events

@@ -12,6 +12,7 @@ from tillroll.plans.reports import require_sales
 from tillroll.session import new_run_dir, work_root
 from tillroll.sources.entities import publish_messages, to_keyed_messages
 from tillroll.sources.tables import read_table
+from tillroll.streaming.state import VersionedTable
 
 
 def entity_change_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -55,7 +56,7 @@ def export_sales_report(sales: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {}
     for name, df in reports.items():
         paths[name] = f"{out_dir}/{name}"
-        df.write.mode("overwrite").option("header", True).option(
+        df.write.mode("errorifexists").option("header", True).option(
             "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(paths[name])
     return paths
 
@@ -75,12 +76,20 @@ MART_NAMES = ["daily_sales_summary", "store_analysis", "top_products", "customer
               "category_analysis"]
 
 
+def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame | None:
+    """The current version of a stored mart, or None before its first refresh."""
+    return VersionedTable(spark, f"{mart_dir}/{name}").latest()
+
+
 def refresh_marts(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
     """Recompute the five marts and replace each stored one when its result is non-empty.
 
     Fails before writing anything when sale_headers is missing or empty.  Each
-    new result is staged in a fresh folder first, so a failed refresh never
-    leaves a half-written mart; the audit counts of the run are kept beside them.
+    mart is a sequence of versions; a refresh with rows adds the next version,
+    which readers then take as current, and an empty result adds none, so the
+    previous mart stays in place.  Nothing is deleted, and a failed refresh never
+    leaves a half-written current mart.  The audit counts of each run are kept
+    beside the marts.
     """
     sales = require_sales(spark, root)
     items = read_table(spark, root, "sales_items")
@@ -95,11 +104,13 @@ def refresh_marts(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
     stage = new_run_dir(spark, "mart_stage")
     counts = []
     for name, df in results.items():
-        df.write.mode("overwrite").parquet(f"{stage}/{name}")
+        df.write.mode("errorifexists").parquet(f"{stage}/{name}")
         staged = spark.read.parquet(f"{stage}/{name}")
         rows = staged.count()
         if rows > 0:
-            staged.write.mode("overwrite").parquet(f"{mart_dir}/{name}")
+            table = VersionedTable(spark, f"{mart_dir}/{name}")
+            known = table.versions()
+            table.write(staged, (known[-1] + 1) if known else 0)
         counts.append((name, rows))
     audit = marts.table_audit(sales, items, products, read_table(spark, root, "customers"))
     audit.withColumn("refreshed_at", F.current_timestamp()).write.mode("append").parquet(

@@ -42,8 +42,8 @@ def item_similarity(spark: SparkSession, root: str) -> DataFrame:
 def save_model(model: DataFrame, support: DataFrame, path: str) -> dict[str, str]:
     """Write the model's neighbour and support tables; returns their paths."""
     paths = {"item_sim": f"{path}/item_sim", "item_support": f"{path}/item_support"}
-    model.write.mode("overwrite").parquet(paths["item_sim"])
-    support.write.mode("overwrite").parquet(paths["item_support"])
+    model.write.mode("errorifexists").parquet(paths["item_sim"])
+    support.write.mode("errorifexists").parquet(paths["item_support"])
     return paths
 
 
@@ -93,5 +93,5 @@ def recommendation_payloads(spark: SparkSession, root: str) -> DataFrame:
     docs = rec.recommendation_documents(sales, items, rec.recommend(items, model),
                                         read_table(spark, root, "products"))
     path = new_run_dir(spark, "recommendations")
-    docs.write.mode("overwrite").parquet(path)
+    docs.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

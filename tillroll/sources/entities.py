@@ -110,6 +110,6 @@ def publish_messages(messages: DataFrame, bootstrap_servers: str | None = None,
         (messages.selectExpr("topic", "CAST(key AS BINARY) AS key", "CAST(value AS BINARY) AS value")
          .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers).save())
     elif path:
-        messages.write.mode("overwrite").partitionBy("topic").json(path)
+        messages.write.mode("errorifexists").partitionBy("topic").json(path)
     else:
         raise ValueError("give bootstrap_servers or path")

@@ -50,7 +50,7 @@ def write_tables(tables: dict[str, DataFrame], path: str, fmt: str = "parquet")
     out = {}
     for name, df in tables.items():
         cols = [c for c in TABLE_COLUMNS.get(name, df.columns) if c in df.columns]
-        writer = df.select(*cols).write.mode("overwrite")
+        writer = df.select(*cols).write.mode("errorifexists")
         out[name] = f"{path.rstrip('/')}/{name}"
         if fmt == "csv":
             (writer.option("header", True).option("escape", '"').option("encoding", "UTF-8")

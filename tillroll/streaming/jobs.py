@@ -21,6 +21,7 @@ from tillroll.sources.tables import read_table
 from tillroll.streaming.change_sink import ChangeStreamSink
 from tillroll.streaming.feeds import RecommendationFeed, ingest_counts, stored_feed
 from tillroll.streaming.scoring import ScoringSink, published_documents
+from tillroll.streaming.state import VersionedTable
 
 MESSAGES_FILE = "erp_messages.parquet"
 LIVE_REFRESH = "5 seconds"
@@ -63,7 +64,7 @@ def write_current_tables(sink: ChangeStreamSink, starts: dict[str, DataFrame | N
     for topic, start in starts.items():
         name = topic.split(".", 1)[1]
         paths[name] = f"{out_dir}/current/{name}"
-        sink.current(topic, start).write.mode("overwrite").parquet(paths[name])
+        sink.current(topic, start).write.mode("errorifexists").parquet(paths[name])
     return paths
 
 
@@ -104,8 +105,8 @@ def attach_baskets(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "baskets")
     sink = run_change_sink(spark, _messages_stream(spark, root), out)
     found, dropped = sink.baskets()
-    dropped.write.mode("overwrite").parquet(f"{out}/dropped_sales")
-    found.write.mode("overwrite").parquet(f"{out}/baskets")
+    dropped.write.mode("errorifexists").parquet(f"{out}/dropped_sales")
+    found.write.mode("errorifexists").parquet(f"{out}/baskets")
     return spark.read.parquet(f"{out}/baskets")
 
 
@@ -129,9 +130,10 @@ def stream_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "ingest_quality")
     counts = ingest_counts(_messages_stream(spark, root))
 
+    updates = VersionedTable(spark, f"{out}/updates")
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/updates/batch={batch_id:012d}")
+        updates.write(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     q = (counts.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
@@ -149,13 +151,13 @@ def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
     """
     out = new_run_dir(spark, "scoring")
     model, support = train(read_table(spark, root, "sales_items"))
-    model.write.mode("overwrite").parquet(f"{out}/model/item_sim")
-    support.write.mode("overwrite").parquet(f"{out}/model/item_support")
+    model.write.mode("errorifexists").parquet(f"{out}/model/item_sim")
+    support.write.mode("errorifexists").parquet(f"{out}/model/item_support")
     sink = ScoringSink(spark, out, spark.read.parquet(f"{out}/model/item_sim"),
                        read_table(spark, root, "products"))
     start_foreach_batch(_messages_stream(spark, root), sink, f"{out}/checkpoint").awaitTermination()
     docs = sink.recommendations()
     if docs is None:
         return spark.createDataFrame([], "sale_id bigint")
-    published_documents(docs).write.mode("overwrite").json(f"{out}/published")
+    published_documents(docs).write.mode("errorifexists").json(f"{out}/published")
     return docs

@@ -4,7 +4,8 @@ Micro-batch n writes its version of a table to `<path>/batch=<n>` and reads the
 newest version older than n.  A batch that is re-run after a failure or a
 restart from the checkpoint therefore reads the same input state and rewrites
 the same version, so every sink built on this is idempotent by batch id.
-Versions are never removed by the jobs themselves.
+Versions are never removed by the jobs themselves, and a committed version is
+never rewritten.
 """
 
 from __future__ import annotations
@@ -47,5 +48,16 @@ class VersionedTable:
         v = self.versions()
         return self.spark.read.parquet(self.version_path(v[-1])) if v else None
 
+    def committed(self, batch_id: int) -> bool:
+        return batch_id in self.versions()
+
     def write(self, df: DataFrame, batch_id: int) -> None:
+        """Write version `batch_id`; a version already committed is kept as it is.
+
+        A re-run batch computes the same version from the same input, so a
+        committed one is not written again.  Only the partial files of this
+        table's own interrupted attempt at the version are replaced.
+        """
+        if self.committed(batch_id):
+            return
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
