@@ -88,9 +88,7 @@ class ChangeStreamSink:
         self.sale_events = VersionedTable(spark, f"{self.out_dir}/state/sale_events")
         self.metrics = VersionedTable(spark, f"{self.out_dir}/views/store_metrics")
         self.hourly = VersionedTable(spark, f"{self.out_dir}/views/hourly_store_sales")
-
-    def reject_path(self, batch_id: int) -> str:
-        return f"{self.out_dir}/rejects/batch={batch_id:012d}"
+        self.reject_table = VersionedTable(spark, f"{self.out_dir}/rejects")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         classified = classify(distinct_records(batch)).persist(StorageLevel.MEMORY_AND_DISK)
@@ -105,8 +103,9 @@ class ChangeStreamSink:
         for e in ch.ENTITIES.values():
             why = why.when(ch.lacks_key(e), F.lit("missing_key"))
         rejects = classified.withColumn("reason", why).where(F.col("reason").isNotNull())
-        rejects.select("topic", "partition", "offset", "timestamp", "key", "value", "reason").write.mode(
-            "overwrite").parquet(self.reject_path(batch_id))
+        self.reject_table.write(
+            rejects.select("topic", "partition", "offset", "timestamp", "key", "value", "reason"),
+            batch_id)
 
         for topic, entity in ch.ENTITIES.items():
             if topic not in topics:
