@@ -121,3 +121,12 @@ def test_sales_report_export(spark, data_dir, tmp_path):
     assert "total_items" not in stores.columns and stores.count() == 1
     days = spark.read.option("header", True).csv(paths["sales_by_day"])
     assert all("2024-01-01" <= r.date <= "2024-12-31" for r in days.collect())
+
+
+def test_per_batch_ingest_counts(spark):
+    updates = spark.createDataFrame(
+        [(0, "erp.sales", 0, "processed", 5), (1, "erp.sales", 0, "processed", 9),
+         (1, "erp.sales", 0, "failed", 2), (3, "erp.sales", 0, "processed", 10)],
+        "batch_id int, topic string, partition int, status string, messages bigint")
+    got = {(r.batch_id, r.status): r.messages for r in streams.per_batch_counts(updates).collect()}
+    assert got == {(0, "processed"): 5, (1, "processed"): 4, (1, "failed"): 2, (3, "processed"): 1}

@@ -8,7 +8,7 @@ maintained result.  The same handlers run continuously when started with
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -138,10 +138,27 @@ def stream_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
     q = (counts.writeStream.outputMode("update").foreachBatch(publish)
          .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
-    return spark.read.parquet(f"{out}/updates").groupBy("topic", "partition", "status").agg(
+    updates_df = spark.read.parquet(f"{out}/updates")
+    per_batch_counts(updates_df).write.mode("errorifexists").parquet(f"{out}/batch_counts")
+    return updates_df.groupBy("topic", "partition", "status").agg(
         F.max_by("messages", "batch_id").alias("messages"))
 
 
+def per_batch_counts(updates: DataFrame) -> DataFrame:
+    """Records of each micro-batch per (topic, partition, status).
+
+    The streaming aggregate publishes running totals of the groups a batch
+    changed; a batch's own count is its total minus the group's previous total.
+    Groups are few (topics x partitions x statuses) and each holds one row per
+    batch that touched it.
+    """
+    w = Window.partitionBy("topic", "partition", "status").orderBy("batch_id")
+    return updates.select(
+        "batch_id", "topic", "partition", "status",
+        (F.col("messages") - F.coalesce(F.lag("messages").over(w), F.lit(0))).alias("messages"),
+    )
+
+
 def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score streamed sales with the trained model; one document per sale with lines.
 
