@@ -160,7 +160,7 @@ def _stats_with_sales(entries: DataFrame, docs: DataFrame) -> DataFrame:
         F.max(s).alias("max_score"),
         F.min(s).alias("min_score"),
         F.count_distinct(F.col("e.product_id")).alias("distinct_products"),
-        F.count(F.col("e")).alias("entries"),
+        F.count(F.lit(1)).alias("entries"),
     ).withColumn("_k", F.lit(1))
     sales = docs.agg(F.count(F.lit(1)).alias("sales")).withColumn("_k", F.lit(1))
     # Both sides are single-row aggregates.
