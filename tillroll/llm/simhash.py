@@ -99,7 +99,7 @@ def near_links(distinct: DataFrame, distance: int) -> DataFrame:
     `distance` of their eight bytes, since that many bytes have no differing bit.  With a
     distance of 2, at most 65,536 distinct fingerprints share the other six bytes.
     """
-    groups, allowed = probe_plan(bit_counts(distinct), distance)
+    groups, allowed = probe_plan(bit_counts(distinct), distinct.count(), distance)
     probes = [
         (number, sum(1 << b for b in group), flip)
         for number, (group, most) in enumerate(zip(groups, allowed, strict=True))
@@ -177,25 +177,24 @@ def _bits(values: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.ascontiguousarray(values).view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
 
 
-def probe_plan(counts: np.ndarray, distance: int) -> tuple[list[list[int]], list[int]]:
+def probe_plan(counts: np.ndarray, rows: int, distance: int) -> tuple[list[list[int]], list[int]]:
     """Bit groups and the distance allowed in each (-1: never probed), with the least expected work.
 
     For m groups the distances add up to distance - m + 1, which leaves no pair
     within `distance` bits unseen.
     """
-    rows = max(1.0, counts.max())
+    rows = max(1, rows)
     plans = []
     for parts in range(1, distance + 3):
-        groups = correlated_groups(counts, parts)
-        work = [_work(counts, group, distance, rows) for group in groups]
+        groups = correlated_groups(counts, rows, parts)
+        work = [_work(np.diag(counts)[group] / rows, distance, rows) for group in groups]
         plans.append((*_allot(work, distance - parts + 1), groups))
     _, allowed, groups = min(plans, key=lambda plan: plan[0])
     return groups, list(allowed)
 
 
-def correlated_groups(counts: np.ndarray, parts: int) -> list[list[int]]:
+def correlated_groups(counts: np.ndarray, rows: int, parts: int) -> list[list[int]]:
     """Deal the bits into groups of equal size; each takes the free bit most correlated with it."""
-    rows = max(1.0, counts.max())
     share = np.diag(counts) / rows
     spread = np.sqrt(np.outer(share * (1 - share), share * (1 - share)))
     correlation = np.abs(counts / rows - np.outer(share, share)) / np.maximum(spread, 1e-9)
@@ -208,15 +207,14 @@ def correlated_groups(counts: np.ndarray, parts: int) -> list[list[int]]:
     return groups
 
 
-def _work(counts: np.ndarray, group: list[int], distance: int, rows: float) -> dict[int, float]:
-    """Expected probes and candidates of a group for each distance allowed in it."""
-    share = np.diag(counts)[group] / max(1.0, counts.max())
+def _work(share: np.ndarray, distance: int, rows: int) -> dict[int, float]:
+    """Expected probes and candidates for each distance allowed in a group, by how often its bits are set."""
     differ = np.array([1.0])  # chance of each number of differing bits
     for p in 2 * share * (1 - share):
         differ = np.convolve(differ, [1 - p, p])
-    probes = np.cumsum([math.comb(len(group), d) for d in range(distance + 1)])
+    probes = np.cumsum([math.comb(len(share), d) for d in range(distance + 1)])
     meet = np.cumsum(differ)[: distance + 1]
-    return {-1: 0.0} | {d: rows * probes[d] + rows * rows * meet[d] / 2 for d in range(min(distance, len(group)) + 1)}
+    return {-1: 0.0} | {d: rows * probes[d] + rows * rows * meet[d] / 2 for d in range(min(distance, len(share)) + 1)}
 
 
 def _allot(work: list[dict[int, float]], total: int) -> tuple[float, tuple[int, ...]]:
