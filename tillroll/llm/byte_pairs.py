@@ -80,7 +80,6 @@ class _AfterSpace(dict):
         self.values = values
 
     def __missing__(self, stretch: str) -> bytes:
-        if stretch.isalpha():
-            return self.values[" " + stretch]
-        self[stretch] = joined = b"".join(map(self.values.__getitem__, PIECES.findall(" " + stretch)))
+        pieces = [" " + stretch] if stretch.isalpha() else PIECES.findall(" " + stretch)
+        self[stretch] = joined = b"".join(map(self.values.__getitem__, pieces))
         return joined

@@ -16,16 +16,16 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.byte_pairs import Assembler, distinct_pieces, encoding, token_ranks
 
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 MOST_GROUPS = 4096
 KNOWN_PIECES = 300_000
-PIECE_GROUPS = "block int, piece_group int, pieces array<string>"
-PIECE_IDS = "block int, pieces array<string>, ids array<binary>"
+PACKED = "block int, piece_group int, packed binary"
 
 
 def encode(docs: DataFrame, vocabulary: bytes, key: str, text: str = "text") -> DataFrame:
@@ -38,46 +38,52 @@ def encode(docs: DataFrame, vocabulary: bytes, key: str, text: str = "text") ->
     size = docs.agg(F.sum(F.octet_length(content))).first()[0] or 0
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     groups = min(blocks, MOST_GROUPS)
-    texts = (
-        docs.select(F.col(key).alias("key"), content.alias("content"))
-        .withColumn("block", F.pmod(F.xxhash64("key", F.octet_length("content")), F.lit(blocks)).cast("int"))
-        .repartition(blocks, "block")
-    )
+    kind = docs.schema[key].dataType.simpleString()
+    block = F.pmod(F.xxhash64("key", F.octet_length("content")), F.lit(blocks)).cast("int")
+
+    def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.table(batch)
+            parts = {b: table.filter(pc.equal(table["block"], b)).drop(["block"]) for b in table["block"].unique().to_pylist()}
+            yield packed_rows([(b, 0, part) for b, part in parts.items()])
 
-    def send_pieces(block: tuple, table: pa.Table) -> pa.Table:
+    def send_pieces(own: tuple, rows: pa.Table) -> pa.Table:
         parts = defaultdict(list)
-        for piece in distinct_pieces(table["content"].to_pylist()):
+        for piece in distinct_pieces(unpack(rows)["content"].to_pylist()):
             parts[zlib.crc32(piece.encode()) % groups].append(piece)
-        return pa.table({
-            "block": pa.array([block[0].as_py()] * len(parts), pa.int32()),
-            "piece_group": pa.array(list(parts), pa.int32()),
-            "pieces": pa.array([sorted(part) for part in parts.values()], pa.list_(pa.string())),
-        })
+        lists = [(own[0].as_py(), group, pa.table({"piece": sorted(part)})) for group, part in parts.items()]
+        return pa.table(packed_rows(lists))
 
     def encode_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         merge = encoding(vocabulary).encode_ordinary
         known: dict[str, bytes] = {}
         for batch in batches:
-            pieces, ids = batch.column("pieces"), []
-            for piece in pieces.values.to_pylist() if len(pieces) else []:
-                if (found := known.get(piece)) is None:
-                    if len(known) >= KNOWN_PIECES:
-                        known.clear()
-                    found = known[piece] = array("I", merge(piece)).tobytes()
-                ids.append(found)
-            lists = pa.ListArray.from_arrays(pieces.offsets, pa.array(ids, pa.binary()))
-            yield pa.record_batch([batch.column("block"), pieces, lists], ["block", "pieces", "ids"])
+            lists = []
+            for own, group, packed in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                pieces, ids = unpack_one(packed), []
+                for piece in pieces["piece"].to_pylist():
+                    if (found := known.get(piece)) is None:
+                        if len(known) >= KNOWN_PIECES:
+                            known.clear()
+                        found = known[piece] = array("I", merge(piece)).tobytes()
+                    ids.append(found)
+                lists.append((own, group, pieces.append_column("ids", pa.array(ids, pa.binary()))))
+            yield packed_rows(lists)
 
     def assemble(texts: pa.Table, pieces: pa.Table) -> pa.Table:
-        values: dict[str, bytes] = {}
-        for names, ids in zip(pieces["pieces"].chunks, pieces["ids"].chunks, strict=True):
-            values.update(zip(names.flatten().to_pylist(), ids.flatten().to_pylist(), strict=True))
-        documents = list(map(Assembler(values), texts["content"].to_pylist()))
-        return pa.table({"key": texts["key"], "ids": id_lists(documents)})
-
-    pieces = texts.groupBy("block").applyInArrow(send_pieces, PIECE_GROUPS)
-    encoded = pieces.repartition(groups, "piece_group").mapInArrow(encode_pieces, PIECE_IDS)
-    kind = texts.schema["key"].dataType.simpleString()
+        documents, values = unpack(texts), {}
+        for packed in pieces["packed"]:
+            known = unpack_one(packed.as_py())
+            values.update(zip(known["piece"].to_pylist(), known["ids"].to_pylist(), strict=True))
+        found = list(map(Assembler(values), documents["content"].to_pylist()))
+        return pa.table({"key": documents["key"], "ids": id_lists(found)})
+
+    texts = (
+        docs.select(F.col(key).alias("key"), content.alias("content")).withColumn("block", block)
+        .mapInArrow(pack_texts, PACKED).repartition(blocks, "block")
+    )
+    pieces = texts.groupBy("block").applyInArrow(send_pieces, PACKED)
+    encoded = pieces.repartition(groups, "piece_group").mapInArrow(encode_pieces, PACKED)
     return (
         texts.groupBy("block").cogroup(encoded.groupBy("block"))
         .applyInArrow(assemble, f"key {kind}, ids array<int>")
@@ -85,6 +91,28 @@ def encode(docs: DataFrame, vocabulary: bytes, key: str, text: str = "text") ->
     )
 
 
+def packed_rows(parts: list[tuple[int, int, pa.Table]]) -> pa.RecordBatch:
+    """Rows of PACKED; each table is compressed as a whole, which halves what is shuffled."""
+    packed, codec = [], pa.Codec("zstd", compression_level=6)
+    for _, _, table in parts:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=codec)) as stream:
+            stream.write_table(table.combine_chunks())
+        packed.append(sink.getvalue().to_pybytes())
+    return pa.record_batch(
+        [pa.array([p[0] for p in parts], pa.int32()), pa.array([p[1] for p in parts], pa.int32()), pa.array(packed, pa.binary())],
+        ["block", "piece_group", "packed"],
+    )
+
+
+def unpack_one(packed: bytes) -> pa.Table:
+    return pa.ipc.open_stream(packed).read_all()
+
+
+def unpack(rows: pa.Table) -> pa.Table:
+    return pa.concat_tables(unpack_one(packed.as_py()) for packed in rows["packed"])
+
+
 def id_lists(documents: list[bytes]) -> pa.ListArray:
     """One list of ids for each document, given as 32-bit numbers in bytes."""
     offsets = np.cumsum([0, *map(len, documents)]) // 4
