@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits, at most one decimal point and
 # no thousands separator.
-PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 # Month/day/year with one or two digit month and day and a four digit year.
 MDY_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"

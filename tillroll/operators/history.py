@@ -115,9 +115,10 @@ def describe_numeric(df: DataFrame, columns: list[str] | None = None) -> DataFra
     def r(c: F.Column) -> F.Column:
         return F.round(c, 2)
 
-    return stats.select(
+    names = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, columns))).alias("column_name"))
+    return names.join(stats, "column_name", "left").select(
         "column_name",
-        "count",
+        F.coalesce("count", F.lit(0)).alias("count"),
         r(F.col("mean")).alias("mean"),
         r(F.when(F.col("count") >= 2, F.col("std"))).alias("std"),
         r(F.col("min")).alias("min"),

@@ -174,20 +174,11 @@ def train(items: DataFrame, sales: DataFrame | None = None,
     return model, support
 
 
-# Largest model, in rows, that is broadcast to the scoring tasks.  The model has at
-# most TOP_NEIGHBOURS rows per catalogue item, so its size is bounded by the
-# catalogue, not by the sales; larger models are joined with a shuffle instead.
-BROADCAST_MODEL_ROWS = 5_000_000
-
-
 def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
-              basket_rows: DataFrame | None = None,
-              broadcast_rows: int = BROADCAST_MODEL_ROWS) -> DataFrame:
+              basket_rows: DataFrame | None = None) -> DataFrame:
     """Top k products per sale by summed similarity to its basket, basket items excluded.
 
-    `basket_rows` may pass baskets already computed from `items`.  When the
-    model's row count is within `broadcast_rows` it is broadcast, so candidates
-    are produced where the baskets lie.  Candidates are summed per (sale,
+    `basket_rows` may pass baskets already computed from `items`.  Candidates are summed per (sale,
     product) with map-side combining, and basket items are excluded inside the
     same aggregate: basket rows join the candidates with a flag, and any (sale,
     product) carrying the flag is dropped.  The per-sale top k then keeps at most
@@ -195,8 +186,6 @@ def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
     """
     b = basket_rows if basket_rows is not None else baskets(items)
     m = model.select(F.col("item").alias("product_id"), "neighbor", "sim")
-    if model.count() <= broadcast_rows:
-        m = F.broadcast(m)
     cand = b.join(m, "product_id").select(
         "sale_id", F.col("neighbor").alias("product_id"), "sim", F.lit(False).alias("in_basket"))
     own = b.select("sale_id", "product_id", F.lit(0.0).alias("sim"), F.lit(True).alias("in_basket"))
@@ -218,8 +207,9 @@ def percentages(recs: DataFrame) -> DataFrame:
     """Relevance, confidence and ranking percentages within each sale's list."""
     w = Window.partitionBy("sale_id")
     lo, hi, n = F.min("score").over(w), F.max("score").over(w), F.count(F.lit(1)).over(w)
-    rng = F.when(hi == lo, F.lit(1.0)).otherwise(hi - lo)
-    x = F.lit(100.0) * (F.col("score") - lo) / rng
+    # Scores tie at nine places, as in the ranking; an all-tied list has no relevance.
+    tied = F.round(hi, 9) == F.round(lo, 9)
+    x = F.when(tied, F.lit(0.0)).otherwise(F.lit(100.0) * (F.col("score") - lo) / F.when(~tied, hi - lo))
     return recs.select(
         "sale_id", "rank", "product_id", "score",
         F.round(x, 2).alias("relevancia_percentage"),
@@ -250,7 +240,7 @@ ALGO = "itemcf_cosine_v1"
 
 def recommendation_documents(sales: DataFrame, items: DataFrame, recs: DataFrame,
                              products: DataFrame, algo: str = ALGO) -> DataFrame:
-    """One recommendation document per sale that has lines.
+    """One recommendation document per sale that has lines; customer and time are null without a header.
 
     `recs` are a sale's ranked recommendations (recommend).  basket_products
     lists the sale's lines in line order, repeats kept; entries carry name,
@@ -270,9 +260,9 @@ def recommendation_documents(sales: DataFrame, items: DataFrame, recs: DataFrame
     entries = scored.groupBy("sale_id").agg(F.array_sort(F.collect_list(entry)).alias("_e"))
     baskets_by_line = items.groupBy("sale_id").agg(
         F.array_sort(F.collect_list(F.struct("line_n", "product_id"))).alias("_b"))
+    headers = sales.select("sale_id", "customer_id", F.col("sale_datetime").alias("timestamp"))
     docs = (
-        sales.select("sale_id", "customer_id", F.col("sale_datetime").alias("timestamp"))
-        .join(baskets_by_line, "sale_id")
+        baskets_by_line.join(headers, "sale_id", "left")
         .join(entries, "sale_id", "left")
     )
     fields = [f for f in scored.select(entry.alias("e")).schema["e"].dataType.names if f != "_rank"]

@@ -56,8 +56,9 @@ def export_sales_report(sales: DataFrame, out_dir: str) -> dict[str, str]:
     paths = {}
     for name, df in reports.items():
         paths[name] = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").option("header", True).option(
-            "timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(paths[name])
+        (df.write.mode("errorifexists").option("header", True).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss").csv(paths[name]))
     return paths
 
 

@@ -74,11 +74,12 @@ def detect_encoding(raw: DataFrame) -> str:
 
 
 def _decoder(encoding: str):
+    encoding = encoding.upper()
     if encoding == UTF8:
         return lambda c: F.decode(_bytes(c), UTF8)
     if encoding == LATIN1:
         return lambda c: c
-    if encoding.lower() in ("windows-1252", "cp1252"):
+    if encoding in ("WINDOWS-1252", "CP1252"):
         return lambda c: F.translate(c, C1_CONTROLS, CP1252_HIGH)
     raise ValueError(f"unsupported encoding {encoding!r}")
 

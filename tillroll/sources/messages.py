@@ -58,6 +58,9 @@ def stream_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str]
     return reader.load()
 
 
+INIT_MARKER = r'''^\s*\{\s*"init"\s*:\s*true\s*\}\s*\z'''
+
+
 def classify(messages: DataFrame) -> DataFrame:
     """Add text, fields (map of field to JSON text), status and reason to each record.
 
@@ -68,13 +71,13 @@ def classify(messages: DataFrame) -> DataFrame:
     v = F.col("value")
     text = F.when(F.is_valid_utf8(v), v.cast("string"))
     keys = F.json_object_keys(F.col("text"))
-    is_init = (F.coalesce(F.size(keys), F.lit(0)) == 1) & (keys[0] == "init") & (
-        F.get_json_object(F.col("text"), "$.init") == "true"
-    )
+    is_init = F.col("text").rlike(INIT_MARKER)
+    # Inside another object, text with anything after its value breaks that object.
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), F.col("text"), F.lit(',"end":1}')))
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.col("text").isNull(), F.lit("not_utf8"))
-        .when(F.try_parse_json(F.col("text")).isNull(), F.lit("bad_json"))
+        .when(~F.coalesce(whole == F.array(F.lit("value"), F.lit("end")), F.lit(False)), F.lit("bad_json"))
         .when(keys.isNull(), F.lit("not_object"))
     )
     return (
