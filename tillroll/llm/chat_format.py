@@ -27,7 +27,7 @@ def text_part(text: Column) -> Column:
 
 def escape(text: Column) -> Column:
     r"""Put one more backslash between < and | wherever none or some stand there, so <| never appears."""
-    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\\\|")
+    return F.regexp_replace(text, r"<(\\*)\|", r"<$1\\|")
 
 
 def unescape(text: str) -> str:

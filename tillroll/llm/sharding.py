@@ -17,6 +17,8 @@ from tillroll.session import materialize
 
 TEXT = ["text_hash", "text_crc32", "size"]
 ROUNDS = 10
+NEARLY_FULL = 20  # a shard with less than this part of its rows free takes no more copies
+SMALL_MOVE = 8
 
 
 def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -68,6 +70,7 @@ def gather_copies(held: DataFrame, limits: list[int]) -> DataFrame:
     inside = _sums(held, "shard", "copies")
     for number in range(ROUNDS):
         room = [limit - inside.get(shard, 0) for shard, limit in enumerate(limits)]
+        room = [free if free * NEARLY_FULL > limit else 0 for free, limit in zip(room, limits, strict=True)]
         wishes = materialize(_wishes(held, room, max(1, min(limits)), number))
         moving = wishes.where("shard <> wish")
         asked = {r["wish"]: (r["copies"], r["moves"]) for r in moving.groupBy("wish").agg(
@@ -77,9 +80,10 @@ def gather_copies(held: DataFrame, limits: list[int]) -> DataFrame:
         quota = [_quota(room[shard], *asked.get(shard, (0, 0))) for shard in range(len(limits))]
         if not any(quota[shard] for shard in asked):
             break
-        # Rounding by a hash keeps single copies moving when a shard takes only a part of them.
+        # Rounding small moves by a hash keeps single copies moving when a shard takes only a part of them.
         share = F.array(*map(F.lit, quota))[F.col("wish")]
-        chance = F.pmod(F.xxhash64(*TEXT, "shard", "wish", F.lit(number)), F.lit(1 << 20)) / (1 << 20)
+        small = F.array(*[F.lit(_is_small(*asked.get(shard, (0, 0)))) for shard in range(len(limits))])[F.col("wish")]
+        chance = F.when(small, F.pmod(F.xxhash64(*TEXT, "shard", "wish", F.lit(number)), F.lit(1 << 20)) / (1 << 20)).otherwise(0)
         moved = F.when(F.col("shard") == F.col("wish"), 0).when(share >= 1, F.col("copies")).otherwise(
             F.least("copies", F.floor(F.col("copies") * share + chance)))
         flows = wishes.withColumn("moved", F.when(share > 0, moved).otherwise(0).cast("long"))
@@ -119,10 +123,14 @@ def _wishes(held: DataFrame, room: list[int], largest: int, number: int) -> Data
 
 
 def _quota(room: int, copies: int, moves: int) -> float:
-    """The part of the copies asking for a shard that it takes; below all, 6 sigma stay free for rounding."""
+    """The part of the copies asking for a shard that it takes; 6 sigma stay free where moves are rounded by a hash."""
     if copies <= room:
         return 1.0
-    return max(0.0, (room - 3 * moves**0.5) / copies) if room > 0 else 0.0
+    return max(0.0, (room - 3 * moves**0.5 * _is_small(copies, moves)) / copies)
+
+
+def _is_small(copies: int, moves: int) -> bool:
+    return copies < SMALL_MOVE * moves
 
 
 def _sums(df: DataFrame, key: str, value: str) -> dict[int, int]:

@@ -118,10 +118,11 @@ def _words(text: str) -> set[str]:
 
 
 def _mark_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add the smallest hash of a document's longer words, which near copies mostly share."""
+    """Add the smallest hash of a document's three-word runs, which near copies mostly share."""
     for batch in batches:
         texts = batch.column(0).to_pylist()
-        marks = [min((xxhash.xxh32_intdigest(w) for w in _words(t) if len(w) > 5), default=-1 - len(t)) for t in texts]
+        runs = ((w := t.split(), zip(w, w[1:], w[2:], strict=False)) for t in texts)
+        marks = [min((xxhash.xxh32_intdigest(" ".join(r)) for r in own), default=xxhash.xxh32_intdigest(" ".join(w))) for w, own in runs]
         yield pa.record_batch([*batch.columns, pa.array(marks, pa.int64())], ["content", "toxic", "copy"])
 
 
