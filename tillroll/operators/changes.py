@@ -28,8 +28,9 @@ from tillroll.sources.messages import classify, distinct_records
 
 
 def whole_number(s: Column) -> Column:
-    """JSON text of a number or a numeric string to bigint, truncating; else null."""
-    return F.coalesce(s.try_cast("bigint"), s.try_cast("double").try_cast("bigint"))
+    """JSON text of a number or a numeric string to bigint; fractions and other text are null."""
+    number = s.try_cast("double")
+    return F.when((number % 1 == 0) | number.isNull(), F.coalesce(s.try_cast("bigint"), number.try_cast("bigint")))
 
 
 CASTS = {
