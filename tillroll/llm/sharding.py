@@ -104,7 +104,7 @@ def _wishes(held: DataFrame, room: list[int], largest: int, number: int) -> Data
     """(text, shard, copies, wish): where the copies in each shard would go.
 
     A text wishes for the open shards that hold most of it, as many as its copies
-    there fill.  Copies in those and in full shards stay.
+    there fill.  Copies in those stay, as do those in full shards that hold more of it.
     """
     is_open = F.array(*[F.lit(r > 0) for r in room])[F.col("shard")]
     text = Window.partitionBy(*TEXT)
@@ -113,9 +113,10 @@ def _wishes(held: DataFrame, room: list[int], largest: int, number: int) -> Data
         held.withColumn("open", is_open)
         .withColumn("place", F.row_number().over(order))
         .withColumn("wanted", F.greatest(F.lit(1), F.floor(F.sum(F.when(F.col("open"), F.col("copies"))).over(text) / largest)))
+        .withColumn("most", F.max(F.when(F.col("open"), F.col("copies"))).over(text))
         .withColumn("homes", F.collect_list(F.when(F.col("open") & (F.col("place") <= F.col("wanted")), F.col("shard"))).over(text))
     )
-    stays = ~F.col("open") | (F.col("place") <= F.col("wanted")) | (F.size("homes") == 0)
+    stays = (~F.col("open") & (F.col("copies") > F.coalesce("most", F.lit(0)))) | (F.col("open") & (F.col("place") <= F.col("wanted"))) | (F.size("homes") == 0)
     targets: Column = F.when(stays, F.array("shard")).otherwise(F.col("homes"))
     spread = ranked.select(*TEXT, "shard", F.col("copies").alias("own"), F.size(targets).alias("targets"), F.posexplode(targets).alias("at", "wish"))
     copies = F.floor((F.col("own") + F.pmod(F.col("at") + F.xxhash64(*TEXT, "shard"), F.col("targets"))) / F.col("targets"))
