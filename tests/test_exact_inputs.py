@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tillroll.functions.text import is_plain_number
+from tillroll.operators.feed import price_lines, with_validation
 from tillroll.operators.history import describe_numeric
 from tillroll.operators.recommend import percentages
+from tillroll.sources.feed_csv import read_feed_csv
 from tillroll.sources.messages import classify
 
 
@@ -33,6 +35,24 @@ def test_sums_in_another_order_have_no_relevance(spark):
     assert [r["relevancia_percentage"] for r in found] == [0.0, 0.0]
 
 
+@pytest.mark.parametrize(("sales", "quantity", "discount", "priced"), [
+    ("1.00499999999", "1", "0", "1.00"), ("1.005", "1", "0", "1.01"), ("-1.005", "1", "0", "-1.01"), ("80", "4", "0.2", "25.00"),
+    ("0.30000000000000004", "2.9999999999", "0", "0.15"), ("5", "0", "0.5", "0.00"), ("1", "1", "0.9999996", "2500000.00"),
+    ("1" * 21, "1", "0", "bad_sales"), ("1", "1" * 21, "0", "bad_quantity"), ("1", "1", "0.99999999999999", "bad_discount"),
+])
+def test_lines_are_priced_exactly_or_refused(spark, sales, quantity, discount, priced):
+    row = spark.createDataFrame([("1/2/2024", sales, quantity, discount)], "order_date string, sales string, quantity string, discount string")
+    refused = with_validation(row).first()["reason"]
+    assert (refused or str(price_lines(row).first()["unit_price"])) == priced
+
+
+def test_accented_header_and_mark_survive(spark, tmp_path):
+    (tmp_path / "feed.csv").write_bytes('﻿"id",región\n1,Córdoba\n'.encode())
+    for encoding in (None, "utf-8"):
+        rows, _ = read_feed_csv(spark, str(tmp_path / "feed.csv"), encoding)
+        assert rows.columns == ["id", "región"] and rows.first()["región"] == "Córdoba"
+
+
 def test_an_empty_table_is_described_by_empty_columns(spark):
     empty = spark.createDataFrame([], "a double, b double")
     assert sorted((r["column_name"], r["count"], r["mean"]) for r in describe_numeric(empty, ["a", "b"]).collect()) == [("a", 0, None), ("b", 0, None)]

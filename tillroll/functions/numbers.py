@@ -13,6 +13,18 @@ def money(c: Column) -> Column:
     return F.round(c, 2).cast(MONEY)
 
 
+def divide_to_cents(amount: Column, divisor: Column) -> Column:
+    """amount / divisor of two decimals in cents, half-up on the exact quotient; null for a divisor of 0.
+
+    Decimal division rounds to a few places first, which lifts quotients just below
+    half a cent; whole-number division of exact terms does not.
+    """
+    size, by = F.abs(amount), F.nullif(F.abs(divisor), F.lit(0))
+    cents = F.call_function("div", F.lit(200) * size + by, F.lit(2) * by)
+    signed = F.when((amount < 0) != (divisor < 0), -cents).otherwise(cents)
+    return (signed * F.lit("0.01").cast("decimal(2,2)")).cast(MONEY)
+
+
 def keyed_uniform(seed: int, field: str, key: Column, low: int, high: int) -> Column:
     """A whole number in [low, high] that depends only on (seed, field, key).
 

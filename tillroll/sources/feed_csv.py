@@ -63,9 +63,10 @@ def detect_encoding(raw: DataFrame) -> str:
     valid = F.is_valid_utf8(_bytes(line))
     c1 = line.rlike("[\u0080-\u009f]")
     row = raw.agg(F.bool_and(valid).alias("utf8"), F.bool_or(c1).alias("c1")).first()
-    if row["utf8"] is None or row["utf8"]:
+    header = "\n".join(raw.columns)
+    if row["utf8"] is not False and _is_utf8(header):
         return UTF8
-    if row["c1"]:
+    if row["c1"] or any(c in C1_CONTROLS for c in header):
         raise EncodingRefused(
             "input is neither UTF-8 nor ISO-8859-1 text; it holds windows-1252 bytes 0x80-0x9F. "
             "Pass encoding='windows-1252' to read it."
@@ -73,6 +74,25 @@ def detect_encoding(raw: DataFrame) -> str:
     return LATIN1
 
 
+def _is_utf8(latin1: str) -> bool:
+    try:
+        latin1.encode(LATIN1).decode(UTF8)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def column_names(raw: list[str], encoding: str) -> list[str]:
+    """Header names that were read as ISO-8859-1, in their own encoding and without a byte-order mark."""
+    if encoding.upper() == LATIN1:
+        return raw
+    if encoding.upper() != UTF8:
+        return [name.translate(str.maketrans(C1_CONTROLS, CP1252_HIGH)) for name in raw]
+    first, *others = [name.encode(LATIN1).decode(UTF8) for name in raw]
+    # After a mark the parser takes the quotes of the first name as part of it.
+    return [first[1:].strip('"') if first.startswith("﻿") else first, *others]
+
+
 def _decoder(encoding: str):
     encoding = encoding.upper()
     if encoding == UTF8:
@@ -94,5 +114,6 @@ def read_feed_csv(spark: SparkSession, path: str, encoding: str | None = None,
     raw = _raw_fields(spark, path, multi_line)
     used = encoding or detect_encoding(raw)
     log.info("reading %s as %s%s", path, used, "" if encoding else " (detected)")
-    decode = _decoder(used if encoding is None else encoding)
-    return raw.select([decode(F.col(f"`{c}`")).alias(c) for c in raw.columns]), used
+    decode = _decoder(used)
+    named = zip(raw.columns, column_names(raw.columns, used), strict=True)
+    return raw.select([decode(F.col(f"`{c}`")).alias(name) for c, name in named]), used
