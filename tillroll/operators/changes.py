@@ -136,14 +136,18 @@ def reduce_changes(changes: DataFrame, entity: Entity) -> DataFrame:
     return changes.groupBy(*entity.keys).agg(*aggs)
 
 
-def merge_reduced(older: DataFrame, newer: DataFrame, entity: Entity) -> DataFrame:
-    """Combine two reductions; the result equals reducing both change sets together."""
-    both = older.unionByName(newer)
+def combine_reduced(reductions: DataFrame, entity: Entity) -> DataFrame:
+    """One row per key from the rows of several reductions, as if their changes were reduced together."""
     aggs = []
     for c, _ in entity.value_columns:
         aggs.append(F.max(_set(c)).alias(_set(c)))
         aggs.append(F.max_by(F.col(_val(c)), F.col(_set(c))).alias(_val(c)))
-    return both.groupBy(*entity.keys).agg(*aggs)
+    return reductions.groupBy(*entity.keys).agg(*aggs)
+
+
+def merge_reduced(older: DataFrame, newer: DataFrame, entity: Entity) -> DataFrame:
+    """Combine two reductions; the result equals reducing both change sets together."""
+    return combine_reduced(older.unionByName(newer), entity)
 
 
 def apply_reduced(start: DataFrame | None, reduced: DataFrame, entity: Entity) -> DataFrame:
@@ -174,11 +178,15 @@ def merge_changes(start: DataFrame | None, messages: DataFrame, entity: Entity)
 
 def valid_sale_events(messages: DataFrame) -> DataFrame:
     """Sale records with a whole-number sale_id (or legacy id), with time and customer."""
-    m = classify(distinct_records(messages.where(F.col("topic") == SALES.topic)))
+    return sale_events(classify(distinct_records(messages.where(F.col("topic") == SALES.topic))))
+
+
+def sale_events(classified: DataFrame) -> DataFrame:
+    """The valid sale events among distinct, classified records."""
     f = F.col("fields")
     raw_id = F.coalesce(f["sale_id"], f["id"]).try_cast("decimal(38,6)")
     sale_id = F.when(raw_id == F.floor(raw_id), raw_id.try_cast("bigint"))
-    events = m.where(F.col("status") == "routed").select(
+    events = classified.where((F.col("topic") == SALES.topic) & (F.col("status") == "routed")).select(
         "partition", "offset",
         sale_id.alias("sale_id"),
         parse_local_timestamp(F.coalesce(f["sale_datetime"], f["fecha_venta"])).alias("sale_time"),

@@ -6,7 +6,7 @@ Each micro-batch is handled in `foreachBatch`:
 * unusable records (not UTF-8, bad JSON, not an object, missing key) are written
   with their bytes to a reject table, one folder per batch;
 * for every entity topic present in the batch, the batch's changes are reduced
-  per key and merged into the entity's reduced state (see operators.changes);
+  per key and added to the entity's change log (see operators.changes);
 * optional views are maintained incrementally from the sales state: per-store
   live metrics and hourly per-store windows.  Only the sales changed by the
   batch are read: their previous contribution is subtracted and their new one
@@ -19,13 +19,15 @@ a failure or a restart from the checkpoint rewrites identical versions.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
 from tillroll.sources.messages import classify, distinct_records
-from tillroll.streaming.state import VersionedTable
+from tillroll.streaming.state import ChangeLog, VersionedTable
 
 SUM = "decimal(38,2)"
 
@@ -59,17 +61,11 @@ def hourly_contributions(sales: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _fold(prev: DataFrame | None, parts: list[DataFrame], keys: list[str]) -> DataFrame:
-    """Add signed contributions onto the previous aggregate; drop emptied groups."""
-    rows = parts if prev is None else [prev, *parts]
-    both = rows[0]
-    for r in rows[1:]:
-        both = both.unionByName(r)
-    value_cols = [c for c in both.columns if c not in keys]
-    out = both.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in value_cols])
-    return out.where(F.col("n") != 0).select(
-        *keys, *[F.col(c).cast(both.schema[c].dataType) for c in value_cols]
-    )
+def add_up(contributions: DataFrame, keys: list[str]) -> DataFrame:
+    """Signed contributions summed per group; a group whose sales all left keeps n = 0."""
+    values = [c for c in contributions.columns if c not in keys]
+    return contributions.groupBy(*keys).agg(
+        *[F.sum(c).cast(contributions.schema[c].dataType).alias(c) for c in values])
 
 
 class ChangeStreamSink:
@@ -82,12 +78,15 @@ class ChangeStreamSink:
         self.live_metrics = live_metrics
         self.hourly_windows = hourly_windows
         self.state = {
-            topic: VersionedTable(spark, f"{self.out_dir}/state/{e.topic.split('.', 1)[1]}")
+            topic: ChangeLog(spark, f"{self.out_dir}/state/{e.topic.split('.', 1)[1]}",
+                             partial(ch.combine_reduced, entity=e))
             for topic, e in ch.ENTITIES.items()
         }
-        self.sale_events = VersionedTable(spark, f"{self.out_dir}/state/sale_events")
-        self.metrics = VersionedTable(spark, f"{self.out_dir}/views/store_metrics")
-        self.hourly = VersionedTable(spark, f"{self.out_dir}/views/hourly_store_sales")
+        self.sale_events = ChangeLog(spark, f"{self.out_dir}/state/sale_events", DataFrame.distinct)
+        self.metrics = ChangeLog(spark, f"{self.out_dir}/views/store_metrics",
+                                 partial(add_up, keys=["store_id"]))
+        self.hourly = ChangeLog(spark, f"{self.out_dir}/views/hourly_store_sales",
+                                partial(add_up, keys=["window_start", "store_id"]))
         self.reject_table = VersionedTable(spark, f"{self.out_dir}/rejects")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -110,48 +109,27 @@ class ChangeStreamSink:
         for topic, entity in ch.ENTITIES.items():
             if topic not in topics:
                 continue
-            batch_red = ch.reduce_changes(ch.keyed_changes(classified, entity), entity)
-            table = self.state[topic]
-            prev = table.read_before(batch_id)
-            merged = batch_red if prev is None else ch.merge_reduced(prev, batch_red, entity)
-            table.write(merged, batch_id)
+            changes = ch.keyed_changes(classified, entity)
+            self.state[topic].write(ch.reduce_changes(changes, entity), batch_id)
             if topic == ch.SALES.topic:
-                self._update_sale_views(prev, table.read_before(batch_id + 1), batch_red,
-                                        batch_id)
-
-        if ch.SALES.topic in topics:
-            events = ch.valid_sale_events(classified.select(
-                "key", "value", "topic", "partition", "offset", "timestamp", "timestampType"
-            )).select("sale_id").distinct()
-            prev_ev = self.sale_events.read_before(batch_id)
-            if prev_ev is not None:
-                events = prev_ev.unionByName(events).distinct()
-            self.sale_events.write(events, batch_id)
-
-    def _update_sale_views(self, prev: DataFrame | None, new: DataFrame,
-                           batch_red: DataFrame, batch_id: int) -> None:
-        if not (self.live_metrics or self.hourly_windows):
-            return
-        changed = batch_red.select("sale_id")
-        new_rows = ch.apply_reduced(None, new.join(changed, "sale_id", "left_semi"), ch.SALES)
-        old_rows = (
-            None if prev is None
-            else ch.apply_reduced(None, prev.join(changed, "sale_id", "left_semi"), ch.SALES)
-        )
-        if self.live_metrics:
-            parts = [store_contributions(new_rows, 1)]
-            if old_rows is not None:
-                parts.append(store_contributions(old_rows, -1))
-            self.metrics.write(_fold(self.metrics.read_before(batch_id), parts, ["store_id"]),
-                               batch_id)
+                self._update_sale_views(changes.select("sale_id").distinct(), batch_id)
+                self.sale_events.write(
+                    ch.sale_events(classified).select("sale_id").distinct(), batch_id)
+
+    def _update_sale_views(self, changed: DataFrame, batch_id: int) -> None:
+        """Write what the changed sales add to each view now, less what they added before."""
+        views = [(self.metrics, store_contributions)] if self.live_metrics else []
         if self.hourly_windows:
-            parts = [hourly_contributions(new_rows, 1)]
-            if old_rows is not None:
-                parts.append(hourly_contributions(old_rows, -1))
-            self.hourly.write(
-                _fold(self.hourly.read_before(batch_id), parts, ["window_start", "store_id"]),
-                batch_id,
-            )
+            views.append((self.hourly, hourly_contributions))
+        state = self.state[ch.SALES.topic]
+        for view, contributions in views:
+            signed = None
+            for reduced, sign in ((state.read_before(batch_id + 1), 1), (state.read_before(batch_id), -1)):
+                if reduced is not None:
+                    rows = ch.apply_reduced(None, reduced.join(changed, "sale_id", "left_semi"), ch.SALES)
+                    part = contributions(rows, sign)
+                    signed = part if signed is None else signed.unionByName(part)
+            view.write(view.combine(signed), batch_id)
 
     # Views of the maintained state -------------------------------------------------
 
@@ -175,7 +153,7 @@ class ChangeStreamSink:
             return self.spark.createDataFrame(
                 [], "store_id string, sales_total double, sales_count bigint, "
                     "avg_order_value double, items_total bigint")
-        return m.select(
+        return m.where("n <> 0").select(
             "store_id",
             F.col("s_total").cast("double").alias("sales_total"),
             F.col("n").cast("bigint").alias("sales_count"),
@@ -189,7 +167,7 @@ class ChangeStreamSink:
             return self.spark.createDataFrame(
                 [], "window_start timestamp_ntz, store_id string, sales_total double, "
                     "sales_count bigint")
-        return h.select(
+        return h.where("n <> 0").select(
             "window_start", "store_id",
             F.col("s_total").cast("double").alias("sales_total"),
             F.col("n").cast("bigint").alias("sales_count"),

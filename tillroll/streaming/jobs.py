@@ -20,15 +20,17 @@ from tillroll.sources.messages import stream_message_files
 from tillroll.sources.tables import read_table
 from tillroll.streaming.change_sink import ChangeStreamSink
 from tillroll.streaming.feeds import RecommendationFeed, ingest_counts, stored_feed
-from tillroll.streaming.scoring import ScoringSink, published_documents
+from tillroll.streaming.scoring import ScoringSink
 from tillroll.streaming.state import VersionedTable
 
 MESSAGES_FILE = "erp_messages.parquet"
 LIVE_REFRESH = "5 seconds"
 
 
-def _messages_stream(spark: SparkSession, root: str) -> DataFrame:
-    return stream_message_files(spark, root, MESSAGES_FILE)
+def _messages_stream(spark: SparkSession, root: str, *entities: ch.Entity) -> DataFrame:
+    """The stored change records as a stream, of the given entities only if there are any."""
+    stream = stream_message_files(spark, root, MESSAGES_FILE)
+    return stream.where(F.col("topic").isin([e.topic for e in entities])) if entities else stream
 
 
 def start_foreach_batch(stream: DataFrame, handler, checkpoint: str,
@@ -84,14 +86,14 @@ def change_stream_sink(spark: SparkSession, root: str) -> DataFrame:
 
 def live_sales_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-store metrics of the sales' latest states, maintained per micro-batch."""
-    sink = run_change_sink(spark, _messages_stream(spark, root), new_run_dir(spark, "live"),
+    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "live"),
                            live_metrics=True)
     return sink.store_metrics()
 
 
 def hourly_store_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly revenue and count per store by sale time, late records included."""
-    sink = run_change_sink(spark, _messages_stream(spark, root), new_run_dir(spark, "hourly"),
+    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "hourly"),
                            hourly_windows=True)
     return sink.hourly_store_sales()
 
@@ -103,7 +105,7 @@ def attach_baskets(spark: SparkSession, root: str) -> DataFrame:
     folder.
     """
     out = new_run_dir(spark, "baskets")
-    sink = run_change_sink(spark, _messages_stream(spark, root), out)
+    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES, ch.SALES_ITEMS), out)
     found, dropped = sink.baskets()
     dropped.write.mode("errorifexists").parquet(f"{out}/dropped_sales")
     found.write.mode("errorifexists").parquet(f"{out}/baskets")
@@ -163,18 +165,17 @@ def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
     """Score streamed sales with the trained model; one document per sale with lines.
 
     The model is trained from the stored sale lines; the streamed sales and lines
-    are merged as they arrive and every changed sale is scored again.  The
-    documents are also written as keyed records for the recommendations topic.
+    change the stored ones as they arrive and every changed sale is scored again.
+    Each micro-batch also writes its documents as keyed records for the
+    recommendations topic.
     """
     out = new_run_dir(spark, "scoring")
-    model, support = train(read_table(spark, root, "sales_items"))
+    items = read_table(spark, root, "sales_items")
+    model, support = train(items)
     model.write.mode("errorifexists").parquet(f"{out}/model/item_sim")
     support.write.mode("errorifexists").parquet(f"{out}/model/item_support")
     sink = ScoringSink(spark, out, spark.read.parquet(f"{out}/model/item_sim"),
-                       read_table(spark, root, "products"))
-    start_foreach_batch(_messages_stream(spark, root), sink, f"{out}/checkpoint").awaitTermination()
-    docs = sink.recommendations()
-    if docs is None:
-        return spark.createDataFrame([], "sale_id bigint")
-    published_documents(docs).write.mode("errorifexists").json(f"{out}/published")
-    return docs
+                       read_table(spark, root, "products"), read_table(spark, root, "sale_headers"), items)
+    stream = _messages_stream(spark, root, ch.SALES, ch.SALES_ITEMS)
+    start_foreach_batch(stream, sink, f"{out}/checkpoint").awaitTermination()
+    return sink.recommendations()

@@ -1,10 +1,11 @@
 """Streaming scorer: keeps one recommendation document per sale current.
 
-A ChangeStreamSink that, after each micro-batch, re-scores every sale whose
-header or lines changed in that batch, using the stored model, and replaces
-those sales' documents in a batch-versioned documents table.  Lines may arrive
-before or long after their header; the sale is scored again whenever either
-changes, so the final document reflects the final basket.
+A ChangeStreamSink that, after each micro-batch, scores every sale whose header or
+lines changed in that batch, using the stored model.  A sale's basket and customer
+come from the stored tables with all streamed changes applied, so a header that
+arrives alone still meets its stored lines.  Each batch writes the documents it
+made, and the same documents as records for the recommendations topic; the newest
+document of a sale is the current one.
 """
 
 from __future__ import annotations
@@ -19,35 +20,44 @@ from tillroll.streaming.state import VersionedTable
 
 
 class ScoringSink(ChangeStreamSink):
+    """`sales` and `items` are the stored tables that the stream changes."""
+
     def __init__(self, spark: SparkSession, out_dir: str, model: DataFrame, products: DataFrame,
-                 k: int = rec.TOP_RECOMMENDATIONS):
+                 sales: DataFrame, items: DataFrame, k: int = rec.TOP_RECOMMENDATIONS):
         super().__init__(spark, out_dir)
         self.model, self.products, self.k = model, products, k
+        self.stored = {ch.SALES.topic: sales, ch.SALES_ITEMS.topic: items}
         self.documents = VersionedTable(spark, f"{self.out_dir}/views/recommendations")
+        self.published = VersionedTable(spark, f"{self.out_dir}/published")
 
     def _process(self, classified: DataFrame, batch_id: int) -> None:
         super()._process(classified, batch_id)
-        touched = None
-        for entity in (ch.SALES, ch.SALES_ITEMS):
-            ids = ch.keyed_changes(classified, entity).select("sale_id")
-            touched = ids if touched is None else touched.unionByName(ids)
-        touched = touched.distinct()
-        sales_state = self.state[ch.SALES.topic].read_before(batch_id + 1)
-        lines_state = self.state[ch.SALES_ITEMS.topic].read_before(batch_id + 1)
-        if sales_state is None or lines_state is None:
-            return
-        sales = ch.apply_reduced(None, sales_state.join(touched, "sale_id", "left_semi"), ch.SALES)
-        lines = ch.apply_reduced(None, lines_state.join(touched, "sale_id", "left_semi"),
-                                 ch.SALES_ITEMS)
-        fresh = rec.recommendation_documents(
-            sales, lines, rec.recommend(lines, self.model, self.k), self.products)
-        prev = self.documents.read_before(batch_id)
-        if prev is not None:
-            fresh = prev.join(touched, "sale_id", "left_anti").unionByName(fresh)
-        self.documents.write(fresh, batch_id)
-
-    def recommendations(self) -> DataFrame | None:
-        return self.documents.latest()
+        headers, lines = (ch.keyed_changes(classified, e).select("sale_id") for e in (ch.SALES, ch.SALES_ITEMS))
+        touched = headers.unionByName(lines).distinct()
+        sales, items = (self._current_rows(e, touched, batch_id) for e in (ch.SALES, ch.SALES_ITEMS))
+        self.documents.write(self._score(sales, items), batch_id)
+        made = self.spark.read.parquet(self.documents.version_path(batch_id))
+        self.published.write(published_documents(made), batch_id)
+
+    def _current_rows(self, entity: ch.Entity, touched: DataFrame, batch_id: int) -> DataFrame:
+        """The touched sales' rows of a stored table, with every change up to this batch."""
+        start = self.stored[entity.topic].join(touched, "sale_id", "left_semi")
+        reduced = self.state[entity.topic].read_before(batch_id + 1)
+        if reduced is None:
+            return start.select(*entity.names)
+        return ch.apply_reduced(start, reduced.join(touched, "sale_id", "left_semi"), entity)
+
+    def _score(self, sales: DataFrame, items: DataFrame) -> DataFrame:
+        return rec.recommendation_documents(sales, items, rec.recommend(items, self.model, self.k), self.products)
+
+    def recommendations(self) -> DataFrame:
+        """The newest document of every scored sale."""
+        paths = [self.documents.version_path(v) for v in self.documents.versions()]
+        if not paths:
+            return self._score(*(self.stored[e.topic].limit(0) for e in (ch.SALES, ch.SALES_ITEMS)))
+        docs = self.spark.read.option("basePath", self.documents.path).parquet(*paths)
+        document = F.struct(*[c for c in docs.columns if c != "batch"])
+        return docs.groupBy("sale_id").agg(F.max_by(document, "batch").alias("newest")).select("newest.*")
 
 
 def published_documents(docs: DataFrame) -> DataFrame:
