@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,4 +121,6 @@ def refresh_marts(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
 
 
 def mart_refresh(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_marts(spark, root, f"{work_root(spark)}/marts")
+    """Refresh the marts kept for this data root; each root has a folder of its own."""
+    own = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return refresh_marts(spark, root, f"{work_root(spark)}/marts/{own}")
