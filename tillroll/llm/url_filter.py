@@ -85,6 +85,8 @@ def train(judged: DataFrame, key: str = "page_id", rows: int = TRAIN_ROWS) -> Ur
 
     At most `rows` labelled URLs are read, picked by a hash of their key.  The suffix
     statistics are the blocked share and the frequency of the most common host endings.
+    Allowed and blocked URLs weigh the same in sum, so many rules of one sort don't
+    decide about all other pages.
     """
     labelled = (
         judged.where("rule IS NOT NULL").withColumn("label", F.col("rule.block").cast("double"))
@@ -97,13 +99,17 @@ def train(judged: DataFrame, key: str = "page_id", rows: int = TRAIN_ROWS) -> Ur
     suffixes = {r["suffix"]: ((r["blocked"] + 1) / (r["rows"] + 2), r["rows"] / total) for r in found}
     if blocked in (0, total):
         return UrlModel(suffixes, None, block=blocked > 0)
-    trees = GBTClassifier(labelCol="label", maxIter=10, maxDepth=4, seed=7)
+    weight = F.when(F.col("label") == 1, total / (2 * blocked)).otherwise(total / (2 * (total - blocked)))
+    trees = GBTClassifier(labelCol="label", weightCol="weight", maxIter=10, maxDepth=4, seed=7)
     stages = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), trees]
-    return UrlModel(suffixes, Pipeline(stages=stages).fit(_with_suffix_statistics(labelled, suffixes)))
+    examples = _with_suffix_statistics(labelled, suffixes).withColumn("weight", weight)
+    return UrlModel(suffixes, Pipeline(stages=stages).fit(examples))
 
 
 def _with_suffix_statistics(rows: DataFrame, suffixes: dict[str, tuple[float, float]]) -> DataFrame:
-    blocked, share = F.lit(0.5), F.lit(0.0)
+    """Endings without statistics count as the average labelled URL, not as rare ones."""
+    known = suffixes.values()
+    blocked, share = F.lit(float(sum(rate * part for rate, part in known))), F.lit(float(sum(part * part for _, part in known)))
     for suffix, (rate, part) in suffixes.items():
         blocked = F.when(F.col("suffix") == suffix, rate).otherwise(blocked)
         share = F.when(F.col("suffix") == suffix, part).otherwise(share)
