@@ -47,7 +47,7 @@ def test_lines_are_priced_exactly_or_refused(spark, sales, quantity, discount, p
 
 
 def test_accented_header_and_mark_survive(spark, tmp_path):
-    (tmp_path / "feed.csv").write_bytes('﻿"id",región\n1,Córdoba\n'.encode())
+    (tmp_path / "feed.csv").write_bytes('\ufeff"id",región\n1,Córdoba\n'.encode())
     for encoding in (None, "utf-8"):
         rows, _ = read_feed_csv(spark, str(tmp_path / "feed.csv"), encoding)
         assert rows.columns == ["id", "región"] and rows.first()["región"] == "Córdoba"

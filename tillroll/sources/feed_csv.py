@@ -90,7 +90,7 @@ def column_names(raw: list[str], encoding: str) -> list[str]:
         return [name.translate(str.maketrans(C1_CONTROLS, CP1252_HIGH)) for name in raw]
     first, *others = [name.encode(LATIN1).decode(UTF8) for name in raw]
     # After a mark the parser takes the quotes of the first name as part of it.
-    return [first[1:].strip('"') if first.startswith("﻿") else first, *others]
+    return [first[1:].strip('"') if first.startswith("\ufeff") else first, *others]
 
 
 def _decoder(encoding: str):
