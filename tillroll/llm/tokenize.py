@@ -25,6 +25,7 @@ from tillroll.llm.byte_pairs import Assembler, distinct_pieces, encoding, token_
 BLOCK_BYTES = 8 << 20
 MOST_GROUPS = 4096
 KNOWN_PIECES = 300_000
+DECODED_ROWS = 256
 PACKED = "block int, piece_group int, packed binary"
 
 
@@ -131,7 +132,8 @@ def decode(encoded: DataFrame, vocabulary: bytes, ids: str = "ids") -> DataFrame
 
     def join_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = token_table(vocabulary)
-        for batch in batches:
+        # A few documents at a time: joined tokens take several times the room of their ids.
+        for batch in (b.slice(at, DECODED_ROWS) for b in batches for at in range(0, b.num_rows, DECODED_ROWS)):
             lists = batch.column(ids)
             found = tokens.take(lists.flatten())
             ends = np.concatenate([[0], np.cumsum(np.diff(lists.offsets.to_numpy()))])
