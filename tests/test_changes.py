@@ -118,11 +118,11 @@ def test_stream_equals_batch_with_restart(spark, data_dir):
     out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
     stream = (spark.readStream.schema(msg.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(folder))
-    sink = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True)
+    sink = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True, daily_sales=True)
     start_foreach_batch(stream, sink, f"{out}/checkpoint").awaitTermination()
     # The query stops; more records arrive; a new run restarts from the checkpoint.
     _write_chunks(messages, folder, 4, [2, 3])
-    sink2 = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True)
+    sink2 = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True, daily_sales=True)
     start_foreach_batch(stream, sink2, f"{out}/checkpoint").awaitTermination()
 
     batch_sales = ch.merge_changes(None, messages, ch.SALES)
@@ -141,4 +141,12 @@ def test_stream_equals_batch_with_restart(spark, data_dir):
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("sales_total"),
         F.count(F.lit(1)).alias("sales_count"))
     assert _sorted(sink2.hourly_store_sales()) == _sorted(hourly)
+
+    keys = {"day": F.to_date("sale_datetime").cast("string"), "payment_type": F.col("payment_type"),
+            "weekday": F.date_format("sale_datetime", "EEEE")}
+    broken_down = [
+        tuple(r) for name, key in keys.items()
+        for r in batch_sales.where(key.isNotNull()).groupBy(F.lit(name), key).agg(
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double"), F.count(F.lit(1))).collect()]
+    assert _sorted(sink2.sales_breakdown().drop("avg_order_value")) == sorted(broken_down)
     assert len(sink2.state[ch.SALES.topic].versions()) == 4

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import is_plain_number
 from tillroll.operators.feed import price_lines, with_validation
 from tillroll.operators.history import describe_numeric
+from tillroll.operators.marts import mart_reconciliation
 from tillroll.operators.recommend import percentages
 from tillroll.sources.feed_csv import read_feed_csv
 from tillroll.sources.messages import classify
@@ -24,6 +25,24 @@ def test_only_whole_json_objects_are_routed(spark, text, status):
     assert found["status"] == status
 
 
+@pytest.mark.parametrize(("text", "amount"), [
+    ('{"total_amount":12345678901234.565}', "12345678901234.565"), ('{"a":1,"a":2,"total_amount":1.5}', "1.5"),
+    ('{"total_amount":"1.50"}', "1.50"), ('{"total_amount":null}', None),
+])
+def test_amounts_keep_their_digits(spark, text, amount):
+    record = spark.createDataFrame([("erp.sales", text)], "topic string, text string")
+    found = classify(record.select("topic", F.col("text").cast("binary").alias("value"))).first()
+    assert found["fields"]["total_amount"] == amount
+
+
+def test_marts_one_cent_off_are_found_at_any_size(spark):
+    sales = spark.sql("SELECT CAST('30000000000000.01' AS decimal(18,2)) AS total_amount FROM range(5)")
+    mart = lambda total: spark.sql(f"SELECT CAST({total} AS double) AS total_sales, 1L AS total_orders FROM range(5)")
+    found = mart_reconciliation(sales, mart("30000000000000.01"), mart("30000000000000.02")).collect()
+    assert {r["check_name"]: r["ok"] for r in found} == {
+        "daily_sales": True, "store_sales": False, "daily_orders": True, "store_orders": True}
+
+
 def test_number_before_a_line_break_is_not_plain(spark):
     rows = spark.createDataFrame([("12",), ("12\n",)], "x string").select(is_plain_number(F.col("x"))).collect()
     assert [r[0] for r in rows] == [True, False]

@@ -161,18 +161,23 @@ def table_audit(sales: DataFrame, items: DataFrame, products: DataFrame,
 
 
 def mart_reconciliation(sales: DataFrame, daily: DataFrame, stores: DataFrame) -> DataFrame:
-    """Checks that daily and store marts add up to the sales table."""
-    d = daily.agg(F.sum("total_sales").alias("ds"), F.sum("total_orders").alias("do"))
-    s = stores.agg(F.sum("total_sales").alias("ss"), F.sum("total_orders").alias("so"))
+    """Checks that daily and store marts add up to the sales table.
+
+    Sums are exact decimals, so `ok` means equal to the cent whatever their size.
+    """
+    total = F.sum(F.col("total_sales").cast("decimal(28,2)"))
+    d = daily.agg(total.alias("ds"), F.sum("total_orders").alias("do"))
+    s = stores.agg(total.alias("ss"), F.sum("total_orders").alias("so"))
     t = sales.agg(
-        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("ts"),
+        F.coalesce(F.sum("total_amount"), F.lit(0)).cast("decimal(38,2)").alias("ts"),
         F.count(F.lit(1)).alias("tn"),
     )
     one = _one_row(d, s, t)
     def check(name: str, left: str, right: str) -> F.Column:
         return F.struct(F.lit(name).alias("check_name"),
                         F.col(left).cast("double").alias("left"),
-                        F.col(right).cast("double").alias("right"))
+                        F.col(right).cast("double").alias("right"),
+                        F.coalesce(F.col(left) == F.col(right), F.lit(False)).alias("ok"))
 
     checks = F.array(
         check("daily_sales", "ds", "ts"),
@@ -180,10 +185,7 @@ def mart_reconciliation(sales: DataFrame, daily: DataFrame, stores: DataFrame) -
         check("daily_orders", "do", "tn"),
         check("store_orders", "so", "tn"),
     )
-    return one.select(F.inline(checks)).withColumn(
-        "ok",
-        F.coalesce(F.abs(F.col("left") - F.col("right")) < F.lit(0.005), F.lit(False)),
-    )
+    return one.select(F.inline(checks))
 
 
 def _one_row(*aggs: DataFrame) -> DataFrame:

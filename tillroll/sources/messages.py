@@ -74,6 +74,8 @@ def classify(messages: DataFrame) -> DataFrame:
     is_init = F.col("text").rlike(INIT_MARKER)
     # Inside another object, text with anything after its value breaks that object.
     whole = F.json_object_keys(F.concat(F.lit('{"value":'), F.col("text"), F.lit(',"end":1}')))
+    # A variant keeps all digits of a number, but takes no object with a repeated field.
+    exact = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "map<string,string>")
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.col("text").isNull(), F.lit("not_utf8"))
@@ -92,7 +94,7 @@ def classify(messages: DataFrame) -> DataFrame:
         .withColumn(
             "fields",
             F.when(F.col("status") == "routed",
-                   F.from_json(F.col("text"), T.MapType(T.StringType(), T.StringType()))),
+                   F.coalesce(exact, F.from_json(F.col("text"), T.MapType(T.StringType(), T.StringType())))),
         )
         .withColumn("entity", F.regexp_replace(F.col("topic"), r"^erp\.", ""))
     )

@@ -8,7 +8,7 @@ Each micro-batch is handled in `foreachBatch`:
 * for every entity topic present in the batch, the batch's changes are reduced
   per key and added to the entity's change log (see operators.changes);
 * optional views are maintained incrementally from the sales state: per-store
-  live metrics and hourly per-store windows.  Only the sales changed by the
+  live metrics, hourly per-store windows and sales by day and payment type.  Only the sales changed by the
   batch are read: their previous contribution is subtracted and their new one
   added, so a sale counts once, in its latest state;
 * valid sale events are remembered so baskets can be attached to them.
@@ -25,6 +25,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.calendar import weekday_name
 from tillroll.operators import changes as ch
 from tillroll.sources.messages import classify, distinct_records
 from tillroll.streaming.state import ChangeLog, VersionedTable
@@ -61,6 +62,16 @@ def hourly_contributions(sales: DataFrame, sign: int) -> DataFrame:
     )
 
 
+def daily_contributions(sales: DataFrame, sign: int) -> DataFrame:
+    """Per (day, payment type) sums of the given current sale rows, multiplied by sign."""
+    s = F.lit(sign)
+    return sales.groupBy(F.to_date("sale_datetime").alias("date"), "payment_type").agg(
+        (F.coalesce(F.sum("total_amount"), F.lit(0)) * s).cast(SUM).alias("s_total"),
+        (F.count("total_amount") * s).alias("n_total"),
+        (F.count(F.lit(1)) * s).alias("n"),
+    )
+
+
 def add_up(contributions: DataFrame, keys: list[str]) -> DataFrame:
     """Signed contributions summed per group; a group whose sales all left keeps n = 0."""
     values = [c for c in contributions.columns if c not in keys]
@@ -72,11 +83,12 @@ class ChangeStreamSink:
     """foreachBatch handler that maintains the store state under `out_dir`."""
 
     def __init__(self, spark: SparkSession, out_dir: str, live_metrics: bool = False,
-                 hourly_windows: bool = False):
+                 hourly_windows: bool = False, daily_sales: bool = False):
         self.spark = spark
         self.out_dir = out_dir.rstrip("/")
         self.live_metrics = live_metrics
         self.hourly_windows = hourly_windows
+        self.daily_sales = daily_sales
         self.state = {
             topic: ChangeLog(spark, f"{self.out_dir}/state/{e.topic.split('.', 1)[1]}",
                              partial(ch.combine_reduced, entity=e))
@@ -87,6 +99,8 @@ class ChangeStreamSink:
                                  partial(add_up, keys=["store_id"]))
         self.hourly = ChangeLog(spark, f"{self.out_dir}/views/hourly_store_sales",
                                 partial(add_up, keys=["window_start", "store_id"]))
+        self.daily = ChangeLog(spark, f"{self.out_dir}/views/daily_sales",
+                               partial(add_up, keys=["date", "payment_type"]))
         self.reject_table = VersionedTable(spark, f"{self.out_dir}/rejects")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
@@ -121,6 +135,8 @@ class ChangeStreamSink:
         views = [(self.metrics, store_contributions)] if self.live_metrics else []
         if self.hourly_windows:
             views.append((self.hourly, hourly_contributions))
+        if self.daily_sales:
+            views.append((self.daily, daily_contributions))
         state = self.state[ch.SALES.topic]
         for view, contributions in views:
             signed = None
@@ -173,6 +189,29 @@ class ChangeStreamSink:
             F.col("n").cast("bigint").alias("sales_count"),
         )
 
+    def sales_breakdown(self) -> DataFrame:
+        """Sales by day, by payment type and by weekday, as (breakdown, value, ...) rows.
+
+        Sales without the value in question are left out of that breakdown.  All
+        three come from the sums kept for each day and payment type.
+        """
+        d = self.daily.latest()
+        if d is None:
+            return self.spark.createDataFrame(
+                [], "breakdown string, value string, sales_total double, sales_count bigint, "
+                    "avg_order_value double")
+        values = {"day": F.col("date").cast("string"), "payment_type": F.col("payment_type"),
+                  "weekday": weekday_name(F.col("date"))}
+        rows = F.array(*[F.struct(F.lit(k).alias("breakdown"), v.alias("value")) for k, v in values.items()])
+        summed = d.select("s_total", "n_total", "n", F.inline(rows)).where("value IS NOT NULL").groupBy(
+            "breakdown", "value").agg(*[F.sum(c).alias(c) for c in ("s_total", "n_total", "n")])
+        return summed.where("n <> 0").select(
+            "breakdown", "value",
+            F.col("s_total").cast("double").alias("sales_total"),
+            F.col("n").cast("bigint").alias("sales_count"),
+            F.try_divide(F.col("s_total").cast("double"), F.col("n_total")).alias("avg_order_value"),
+        )
+
     def baskets(self) -> tuple[DataFrame, DataFrame]:
         """(baskets of valid sales with lines, valid sales without any line)."""
         events = self.sale_events.latest()

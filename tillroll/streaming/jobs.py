@@ -45,16 +45,17 @@ def start_foreach_batch(stream: DataFrame, handler, checkpoint: str,
 
 
 def run_change_sink(spark: SparkSession, stream: DataFrame, out_dir: str,
-                    live_metrics: bool = False, hourly_windows: bool = False) -> ChangeStreamSink:
-    sink = ChangeStreamSink(spark, out_dir, live_metrics, hourly_windows)
+                    **views: bool) -> ChangeStreamSink:
+    """Drain the stream into a sink; `views` turns on its views by name."""
+    sink = ChangeStreamSink(spark, out_dir, **views)
     start_foreach_batch(stream, sink, f"{out_dir}/checkpoint").awaitTermination()
     return sink
 
 
 def start_live_sales_metrics(spark: SparkSession, stream: DataFrame,
                              out_dir: str) -> tuple[StreamingQuery, ChangeStreamSink]:
-    """Keep per-store live metrics current, refreshed every five seconds."""
-    sink = ChangeStreamSink(spark, out_dir, live_metrics=True)
+    """Keep store metrics and sales by day, payment and weekday current, refreshed every five seconds."""
+    sink = ChangeStreamSink(spark, out_dir, live_metrics=True, daily_sales=True)
     q = start_foreach_batch(stream, sink, f"{out_dir}/checkpoint", LIVE_REFRESH)
     return q, sink
 
@@ -98,6 +99,13 @@ def hourly_store_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     return sink.hourly_store_sales()
 
 
+def live_sales_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by day, payment type and weekday, each sale counted once in its latest state."""
+    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "breakdown"),
+                           daily_sales=True)
+    return sink.sales_breakdown()
+
+
 def attach_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Baskets of the streamed sales from their streamed lines.
 
