@@ -3,8 +3,10 @@
 Texts that are equal are linked.  All copies of a text that lie in one shard move as
 one counted row, so a text with any number of copies is at most as many rows as there
 are shards.  In every round, copies move to the shards that already hold most of their
-text, as far as these have rows left that can give way.  Texts without copies fill up
-the shards in the end, so that row counts differ by one at most.
+text, as far as these have rows left that can give way.  A text that is still split
+after that, though one shard could hold it, is then put into a shard with room for all
+of it.  Texts without copies fill up the shards in the end, so that row counts differ by
+one at most.
 """
 
 from __future__ import annotations
@@ -38,7 +40,7 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     rows = with_rank(rows.withColumn("all", F.lit(0)), ["all"], "position").drop("all")
     total = rows.count()
     limits = [total // shards + (shard < total % shards) for shard in range(shards)]
-    held = gather_copies(_first_shards(rows, shards), limits)
+    held = unite_copies(gather_copies(_first_shards(rows, shards), limits), limits)
     taken = _sums(held, "shard", "copies")
 
     ends = F.sum("copies").over(Window.partitionBy(*TEXT).orderBy("shard"))
@@ -100,6 +102,57 @@ def gather_copies(held: DataFrame, limits: list[int]) -> DataFrame:
     return held
 
 
+def unite_copies(held: DataFrame, limits: list[int]) -> DataFrame:
+    """Put each text in `held` (text, shard, copies) that is split but fits into a shard into one.
+
+    The other texts stay where they are, unless no shard has room for one of those that
+    move; then all texts are placed anew.
+    """
+    texts = with_stable_rows(held.groupBy(*TEXT).agg(F.sum("copies").alias("all"), (F.count("*") > 1).alias("split")))
+    split = F.col("split") & (F.col("all") <= max(limits))
+    if texts.where(split).isEmpty():
+        return held
+    for moving in (split, F.lit(True)):
+        moved = texts.where(moving)
+        stay = held.join(moved.select(*TEXT), TEXT, "left_anti")
+        inside = _sums(stay, "shard", "copies")
+        counts = {r["all"]: r["count"] for r in moved.groupBy("all").count().collect()}
+        places, cut = place_texts(counts, [limit - inside.get(shard, 0) for shard, limit in enumerate(limits)])
+        if not any(copies <= max(limits) for copies in cut):
+            break
+    plan = held.sparkSession.createDataFrame(places, "all long, first long, end long, shard int, copies long")
+    ranked = with_rank(moved, ["all"], "rank").join(F.broadcast(plan), "all").where("rank >= first and rank < end")
+    return materialize(stay.union(ranked.select(*TEXT, "shard", "copies")))
+
+
+def place_texts(counts: dict[int, int], room: list[int]) -> tuple[list[tuple[int, int, int, int, int]], list[int]]:
+    """Places for counts[n] texts of n copies each, and the copies of every text that had to be cut.
+
+    A place (n, first, end, shard, copies) puts so many copies of each of the texts
+    `first` to `end` (exclusive) of n copies into a shard.  Texts with most copies come
+    first, each into the fullest shard that can hold it.  A text that no shard can hold
+    fills up the emptiest ones; as each cut fills a shard, there are few.
+    """
+    room, places, cut = list(room), [], []
+    for size in sorted(counts, reverse=True):
+        first = 0
+        while first < counts[size]:
+            left, many = size, 1
+            while left > max(room):
+                shard = room.index(max(room))
+                places.append((size, first, first + 1, shard, room[shard]))
+                left, room[shard] = left - room[shard], 0
+            shard = min((s for s, free in enumerate(room) if free >= left), key=room.__getitem__)
+            if left < size:
+                cut.append(size)
+            else:
+                many = min(counts[size] - first, room[shard] // size)
+            places.append((size, first, first + many, shard, left))
+            room[shard] -= many * left
+            first += many
+    return places, cut
+
+
 def _wishes(held: DataFrame, room: list[int], largest: int, number: int) -> DataFrame:
     """(text, shard, copies, wish): where the copies in each shard would go.
 
