@@ -31,7 +31,7 @@ CAUTION = 2.1
 
 @dataclass(frozen=True)
 class Index:
-    """centres: one for each list; rotation: an orthogonal matrix; probes: lists read for each query."""
+    """centres: one for each list; rotation: an orthogonal matrix; probes: lists read for each query, at least."""
 
     centres: np.ndarray
     rotation: np.ndarray
@@ -100,7 +100,10 @@ def search(table: DataFrame, queries: DataFrame, nearest: int = 10, key: str = "
     rows = listed.groupBy("list").count()
     split = listed.join(rows, "list").select(
         "list", "ids", "vector", F.pmod(F.xxhash64("vector"), F.ceil(F.col("count") / CHUNK_ROWS)).cast("int").alias("chunk"))
-    probes = materialize(_to_lists(asked.where(F.size("vector") == size), index, index.probes, "id long"))
+    held = np.zeros(len(index.centres), np.int64)
+    for r in listed.groupBy("list").agg(F.sum(F.size("ids")).alias("ids")).collect():
+        held[r["list"]] = r["ids"]
+    probes = materialize(_to_lists(asked.where(F.size("vector") == size), index, index.probes, "id long", held, nearest + 1))
     wanted = probes.groupBy("list").count().select("list", F.ceil(F.col("count") / CHUNK_QUERIES).cast("int").alias("parts"))
     # A crowded list is read in pieces: each piece of its vectors meets each piece of its queries.
     left = split.join(wanted, "list").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts")
@@ -135,16 +138,21 @@ def _matrix(vectors: pa.ChunkedArray, size: int) -> np.ndarray:
     return np.concatenate([np.empty(0), *(c.flatten().to_numpy() for c in vectors.chunks)]).reshape(-1, size)
 
 
-def _to_lists(vectors: DataFrame, index: Index, lists: int, own: str) -> DataFrame:
-    """Each row once for each of its `lists` nearest lists, with the column that `own` declares."""
+def _to_lists(vectors: DataFrame, index: Index, lists: int, own: str, held: np.ndarray | None = None, least: int = 0) -> DataFrame:
+    """Each row once for each of its `lists` nearest lists, with the column that `own` declares.
+
+    Where these hold fewer than `least` candidates, by the counts in `held`, more lists follow.
+    """
     name = own.split()[0]
+    counts = np.zeros(len(index.centres), np.int64) if held is None else held
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             points = _matrix(pa.chunked_array([batch.column(1)]), index.rotation.shape[0])
-            near = np.argsort(squared_distances(points, index.centres), axis=1)[:, :lists]
-            rows = pa.array(np.repeat(np.arange(len(points)), near.shape[1]))
-            yield pa.record_batch([pa.array(near.ravel().astype(np.int32)), *batch.take(rows).columns], ["list", name, "vector"])
+            near = np.argsort(squared_distances(points, index.centres), axis=1)
+            before = np.cumsum(counts[near], axis=1) - counts[near]
+            rows, places = np.nonzero((np.arange(near.shape[1]) < lists) | (before < least))
+            yield pa.record_batch([pa.array(near[rows, places].astype(np.int32)), *batch.take(pa.array(rows)).columns], ["list", name, "vector"])
 
     return vectors.select(name, "vector").mapInArrow(assign, f"list int, {own}, vector array<double>")
 
@@ -153,7 +161,8 @@ def scan_list(queries: np.ndarray, candidates: np.ndarray, rotation: np.ndarray,
     """For each query the places and exact distances of the nearest candidates, nearest first.
 
     After every block of columns, a candidate is kept only while its partial distance,
-    scaled to all columns, could belong to the nearest found so far.
+    scaled to all columns, could belong to the nearest found so far.  The nearest of the
+    first candidates always stay, so that none of the `nearest` places is left empty.
     """
     size = rotation.shape[0]
     turned, asked = np.ascontiguousarray((candidates @ rotation).T), queries @ rotation
@@ -169,6 +178,7 @@ def scan_list(queries: np.ndarray, candidates: np.ndarray, rotation: np.ndarray,
             allowed = limit * (seen / size) * (1 + CAUTION / math.sqrt(seen)) ** 2 if seen < size else limit * (1 + 1e-9)
             close = partial <= allowed
             kept, partial = kept[close], partial[close]
+        kept = np.union1d(kept, np.argsort(start, kind="stable")[:nearest])
         scores = np.sqrt(((candidates[kept] - query) ** 2).sum(axis=1))
         # Ties at the end are all kept; the smaller id decides later.
         last = np.sort(scores)[nearest - 1] if len(scores) > nearest else math.inf
