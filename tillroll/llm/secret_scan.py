@@ -20,11 +20,13 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 KINDS = ("assign", "access", "hex", "random")
 LEAST_VALUE = 6
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}"
+CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
+LONG = 20
 ORDINARY = r"[A-Za-z][A-Za-z_-]{7,}"
 ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 SAMPLE_ROWS = 4000
 LEAST_RATIO = 0.5
+CLEAR_RATIO = 2.0  # at 0.5, over a third of the letter-only identifiers in program code would pass for random
 
 
 def matches(content: Column, pattern: str, group: int = 0) -> Column:
@@ -97,15 +99,18 @@ def randomness(string: Column, ratios: list[float]) -> Column:
 def find_secrets(docs: DataFrame, ratios: list[float], text: str = "text") -> DataFrame:
     """`docs` with `known` and `secrets`: the known spans and those that the models add.
 
-    The models judge strings of 20 or more letters and digits that hold both and touch
-    no known span.  Null and empty texts have no secrets.
+    The models judge strings of 16 or more characters that hold a letter and touch no
+    known span.  Those of under 20 characters or without a digit are often ordinary
+    identifiers, so they have to be much more likely random.  Null and empty texts have
+    no secrets.
     """
     content = F.coalesce(F.col(text), F.lit(""))
-    mixed = F.filter(matches(content, CANDIDATE), lambda m: m["value"].rlike("[0-9]") & m["value"].rlike("[A-Za-z]"))
-    scanned = known_secrets(docs, text).withColumn("_mixed", _of_kind(mixed, KINDS.index("random")))
-    free = F.filter("_mixed", lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
-    added = F.filter(free, lambda m: randomness(m["value"], ratios) >= LEAST_RATIO)
-    return scanned.withColumn("secrets", F.sort_array(F.concat("known", added))).drop("_mixed")
+    lettered = F.filter(matches(content, CANDIDATE), lambda m: m["value"].rlike("[A-Za-z]"))
+    scanned = known_secrets(docs, text).withColumn("_lettered", _of_kind(lettered, KINDS.index("random")))
+    free = F.filter("_lettered", lambda m: ~F.exists("known", lambda k: (k["start"] < m["end"]) & (m["start"] < k["end"])))
+    least = lambda value: F.when((F.length(value) >= LONG) & value.rlike("[0-9]"), LEAST_RATIO).otherwise(CLEAR_RATIO)
+    added = F.filter(free, lambda m: randomness(m["value"], ratios) >= least(m["value"]))
+    return scanned.withColumn("secrets", F.sort_array(F.concat("known", added))).drop("_lettered")
 
 
 def redact(found: DataFrame, text: str = "text", mark: str = "[secret]") -> DataFrame:
