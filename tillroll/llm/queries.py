@@ -6,13 +6,18 @@ operators return them in full.
 
 from __future__ import annotations
 
+import zlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import (
-    chat_format, packing, quality_rules, secret_scan, sharding, simhash, tokenize, toxicity, url_filter, vector_search,
+    chat_format, fill_in_middle, packing, quality_rules, repetition, secret_scan, sharding, simhash, token_files,
+    tokenize, toxicity, url_filter, vector_search,
 )
 from tillroll.llm.byte_pairs import read_vocabulary
+from tillroll.session import new_run_dir
 from tillroll.sources.tables import read_table
 
 URL_RULES = [
@@ -111,3 +116,43 @@ def document_secrets(spark: SparkSession, data_root: str) -> DataFrame:
     return found.select(
         "doc_id", *[count(kind).alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]],
         F.sha2(secret_scan.spell("known"), 256).alias("base_sha256"), secret_scan.spell("secrets").alias("spans"))
+
+
+def rearranged_documents(spark: SparkSession, data_root: str) -> DataFrame:
+    """Every document rearranged for filling in its middle, and the digest of the text restored from that."""
+    docs = fill_in_middle.rearrange(read_table(spark, data_root, "documents"))
+    return docs.select(
+        "doc_id", F.col("n_units").alias("n"), "form", F.col("prefix_units").alias("prefix_chars"),
+        F.col("middle_units").alias("middle_chars"), F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
+
+
+def stored_document_ids(spark: SparkSession, data_root: str) -> DataFrame:
+    """Place, length and checksum of every document's ids, read back from binary files."""
+    folder = new_run_dir(spark, "document-ids")
+    docs = read_table(spark, data_root, "documents")
+    token_files.write_documents(docs, read_vocabulary("byte_bpe_50k.tiktoken"), packing.END_OF_DOCUMENT, folder)
+    return token_files.read_ids(spark, folder).select(
+        F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
+
+
+@F.arrow_udf("long")
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """Checksum of each list of ids as little-endian 32-bit numbers."""
+    flat, offsets = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(offsets, offsets[1:], strict=False)], pa.int64())
+
+
+def repetition_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs, the longest one, and digests of all runs and of the text without their repetitions."""
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter"))))
+    line = lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])
+    length, period = F.col("longest.length"), -F.col("longest.shorter")
+    return repetition.find_runs(docs).withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-F.col("longest.before")).alias("start"), length.alias("length"),
+        period.alias("period"), F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", lambda r: F.concat(line(r), F.lit("\n"))), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
