@@ -11,6 +11,7 @@ import zlib
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tillroll.llm import (
     chat_format, fill_in_middle, packing, quality_rules, repetition, secret_scan, sharding, simhash, token_files,
@@ -137,7 +138,7 @@ def stored_document_ids(spark: SparkSession, data_root: str) -> DataFrame:
         F.col("key").alias("doc_id"), "start", F.size("ids").cast("long").alias("n_tokens"), _ids_crc32("ids").alias("ids_crc32"))
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def _ids_crc32(ids: pa.Array) -> pa.Array:
     """Checksum of each list of ids as little-endian 32-bit numbers."""
     flat, offsets = ids.values.to_numpy().astype("<i4", copy=False), ids.offsets.to_numpy()
