@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import reco_reports as rr
+from tillroll.operators import uptake
 from tillroll.sources.tables import read_table
 
 
@@ -49,3 +50,9 @@ def most_recommended_products(spark: SparkSession, root: str) -> DataFrame:
 
 def uncovered_sales(spark: SparkSession, root: str) -> DataFrame:
     return rr.uncovered_sales(_docs(spark, root))
+
+
+def recommendation_uptake(spark: SparkSession, root: str) -> DataFrame:
+    """The first later purchase, if any, of each recommended product by the same customer."""
+    return uptake.uptake(_docs(spark, root), read_table(spark, root, "sale_headers"), read_table(spark, root, "sales_items")).select(
+        "sale_id", "product_id", "customer_id", "recommended_at", "bought_at", "bought_sale_id")

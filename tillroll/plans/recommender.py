@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators import evaluation
 from tillroll.operators import recommend as rec
 from tillroll.session import materialize, new_run_dir
 from tillroll.sources.tables import read_table
@@ -95,3 +96,18 @@ def recommendation_payloads(spark: SparkSession, root: str) -> DataFrame:
     path = new_run_dir(spark, "recommendations")
     docs.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def recommender_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """Hide each product of the newest month's baskets from a model trained without that month.
+
+    The ranks and their summary (hit rate, mean reciprocal rank) are written under the
+    run folder.
+    """
+    learned, tested = evaluation.split_newest_month(_items(spark, root), _sales(spark, root))
+    path = new_run_dir(spark, "evaluation")
+    save_model(*rec.train(learned), path)
+    evaluation.hidden_product_ranks(tested, load_model(spark, path)[0]).write.mode("errorifexists").parquet(f"{path}/ranks")
+    ranks = spark.read.parquet(f"{path}/ranks")
+    evaluation.hit_summary(ranks).write.mode("errorifexists").parquet(f"{path}/summary")
+    return ranks

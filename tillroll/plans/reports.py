@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import history, live, marts, profile
+from tillroll.operators import alerts, history, integrity, live, marts, profile
 from tillroll.sources.tables import read_table, table_exists
 
 
@@ -175,3 +175,13 @@ def store_sales_quantiles_approx(spark: SparkSession, root: str,
         .select("store_id", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"),
                 F.col("q")[2].alias("p99"))
     )
+
+
+def store_performance_alerts(spark: SparkSession, root: str, window: int = 28, threshold: float = 3.0) -> DataFrame:
+    """Store days with revenue far off the four weeks before, days without sales included."""
+    return alerts.revenue_alerts(_sales(spark, root), window, threshold)
+
+
+def store_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Every check that a sale's header, lines, customer or products fail."""
+    return integrity.integrity_faults(*(read_table(spark, root, t) for t in ("sale_headers", "sales_items", "customers", "products")))
