@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
 from tillroll.sources import messages as msg
-from tillroll.streaming.change_sink import ChangeStreamSink
-from tillroll.streaming.jobs import start_foreach_batch
+from tillroll.streaming import live_views
+from tillroll.streaming.upserts import StoreStream
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
@@ -64,6 +64,22 @@ def test_classification(spark):
     assert len(out) == len(SALES_RECORDS) - 1
 
 
+def test_only_strict_json_is_routed(spark):
+    texts = {"{'sale_id': 1}": "bad_json", '{"store_id": "a\nb"}': "bad_json", '{"a": {\'b\': 1}}': "bad_json", '{"sale_id": 1} x': "bad_json",
+             '{"sale_id": 1, "sale_id": 2}': None, ' {"a": "it\'s"} ': None, "3": "not_object", '"{}"': "not_object", "": "bad_json"}
+    rows = [_rec("erp.sales", 0, i, text) for i, text in enumerate(texts)]
+    found = {r.offset: r.reason for r in msg.decode_and_route(_messages(spark, rows)).collect()}
+    assert [found[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_sale_ids_are_whole_numbers(spark):
+    ids = {"12": 12, "12.0": 12, '"12"': 12, "1.2e1": 12, "0": 0, "-3": -3, "12.0000001": None, "12.000000000000000000001": None,
+           '"x"': None, "null": None, "1e-1": None, "99999999999999999999": None}
+    rows = [_rec("erp.sales", 0, i, f'{{"sale_id": {text}}}') for i, text in enumerate(ids)]
+    found = {r.offset: r.sale_id for r in ch.valid_sale_events(_messages(spark, rows)).collect()}
+    assert found == {i: n for i, n in enumerate(ids.values()) if n is not None}
+
+
 def test_field_wise_sale_merge(spark):
     start = spark.createDataFrame(
         [(10, None, 5, "STORE-SO", "Efectivo", 2, None, None, None, None),
@@ -118,35 +134,46 @@ def test_stream_equals_batch_with_restart(spark, data_dir):
     out = f"{spark.conf.get('spark.checkpoint.dir')}/stream-{uuid.uuid4().hex}"
     stream = (spark.readStream.schema(msg.MESSAGE_SCHEMA).option("maxFilesPerTrigger", 1)
               .option("recursiveFileLookup", "true").parquet(folder))
-    sink = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True, daily_sales=True)
-    start_foreach_batch(stream, sink, f"{out}/checkpoint").awaitTermination()
-    # The query stops; more records arrive; a new run restarts from the checkpoint.
+
+    def run():
+        store, live = StoreStream(spark, f"{out}/store"), live_views.LiveSales(spark, f"{out}/live", "stores", "hours", "days")
+        store.run(stream)
+        live.start(stream).awaitTermination()
+        return store, live
+
+    run()
+    # The queries stop; more records arrive; a new run restarts from the checkpoints.
     _write_chunks(messages, folder, 4, [2, 3])
-    sink2 = ChangeStreamSink(spark, out, live_metrics=True, hourly_windows=True, daily_sales=True)
-    start_foreach_batch(stream, sink2, f"{out}/checkpoint").awaitTermination()
+    store, live = run()
 
     batch_sales = ch.merge_changes(None, messages, ch.SALES)
-    assert _sorted(sink2.current(ch.SALES.topic)) == _sorted(batch_sales)
+    assert _sorted(store.current(ch.SALES.topic)) == _sorted(batch_sales)
     batch_lines = ch.merge_changes(None, messages, ch.SALES_ITEMS)
-    assert _sorted(sink2.current(ch.SALES_ITEMS.topic)) == _sorted(batch_lines)
+    assert _sorted(store.current(ch.SALES_ITEMS.topic)) == _sorted(batch_lines)
 
     expected = batch_sales.where(F.col("store_id").isNotNull()).groupBy("store_id").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("sales_total"),
         F.count(F.lit(1)).alias("sales_count"))
-    got = sink2.store_metrics().select("store_id", "sales_total", "sales_count")
+    got = live_views.store_metrics(live.sums("stores")).select("store_id", "sales_total", "sales_count")
     assert _sorted(got) == _sorted(expected)
 
     hourly = batch_sales.where(F.col("store_id").isNotNull() & F.col("sale_datetime").isNotNull()).groupBy(
         F.date_trunc("hour", "sale_datetime").cast("timestamp_ntz").alias("window_start"), "store_id").agg(
         F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double").alias("sales_total"),
         F.count(F.lit(1)).alias("sales_count"))
-    assert _sorted(sink2.hourly_store_sales()) == _sorted(hourly)
+    assert _sorted(live_views.hourly_store_sales(live.sums("hours"))) == _sorted(hourly)
 
-    keys = {"day": F.to_date("sale_datetime").cast("string"), "payment_type": F.col("payment_type"),
+    keys = {"day": F.to_date("sale_datetime").cast("string"), "payment": F.col("payment_type"),
             "weekday": F.date_format("sale_datetime", "EEEE")}
     broken_down = [
         tuple(r) for name, key in keys.items()
         for r in batch_sales.where(key.isNotNull()).groupBy(F.lit(name), key).agg(
-            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double"), F.count(F.lit(1))).collect()]
-    assert _sorted(sink2.sales_breakdown().drop("avg_order_value")) == sorted(broken_down)
-    assert len(sink2.state[ch.SALES.topic].versions()) == 4
+            F.coalesce(F.sum("total_amount"), F.lit(0)).cast("double"), F.count("*" if name == "day" else "total_amount")).collect()]
+    breakdown = live_views.sales_breakdown(live.sums("days"))
+    assert breakdown.columns == ["view_name", "bucket", "sales_total", "sales_count", "avg_order_value"]
+    assert _sorted(breakdown.drop("avg_order_value")) == sorted(broken_down)
+
+    unusable = msg.distinct_records(messages).count() - msg.decode_and_route(messages).where("status <> 'rejected'").count()
+    rejects = store.rejects.every_batch()
+    assert rejects.where("reason <> 'missing_key'").count() == unusable
+    assert rejects.count() == rejects.select("topic", "partition", "offset").distinct().count()

@@ -10,10 +10,12 @@ from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_changes_brute_force import _classify, _records
 from tillroll.plans import publish
 from tillroll.streaming import jobs as streams
+from tillroll.streaming.feeds import stored_feed
 from tillroll.streaming.state import VersionedTable
 
 
@@ -48,6 +50,22 @@ def test_recommendation_feed_matches_replay(spark, data_dir, scale):
     assert got == _feed_replay(root)
 
 
+def test_stored_documents_stand_in_for_an_empty_topic(spark):
+    created = dt.datetime(2024, 7, 1, 12)
+    docs = spark.createDataFrame(
+        [(1, 5, created, created, [7, 7, 8], [(7,)]), (2, None, created, None, [], []), (3, None, None, None, None, None)],
+        "sale_id long, customer_id long, timestamp timestamp_ntz, created_at timestamp_ntz, basket_products array<long>, "
+        "recommendations array<struct<product_id:long>>").withColumn("algo", F.lit("a"))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        found = stored_feed(docs).select("sale_id", F.unix_seconds("arrival"), "basket_size", "recommendation_count").collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    noon = int(created.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert sorted(map(tuple, found)) == [(1, noon, 3, 1), (2, noon, 0, 0), (3, None, 0, 0)]
+
+
 KEYS = {"erp.products": [["product_id"]], "erp.customers": [["customer_id"]],
         "erp.sales": [["sale_id"], ["id"]], "erp.sales_items": [["sale_id", "line_n"]],
         "erp.recommendations": [["sale_id"], ["recommendations"]]}

@@ -29,8 +29,9 @@ from tillroll.sources.messages import classify, distinct_records
 
 def whole_number(s: Column) -> Column:
     """JSON text of a number or a numeric string to bigint; fractions and other text are null."""
-    number = s.try_cast("double")
-    return F.when((number % 1 == 0) | number.isNull(), F.coalesce(s.try_cast("bigint"), number.try_cast("bigint")))
+    digits = F.regexp_extract(s, r"^\s*([+-]?[0-9]+)(?:\.0*)?\s*$", 1).try_cast("bigint")
+    power = F.when(s.rlike("^[^a-zA-Z]*[eE][^a-zA-Z]*$"), s.try_cast("decimal(38,18)"))
+    return F.coalesce(digits, F.when(power == F.floor(power), power.try_cast("bigint")))
 
 
 CASTS = {
@@ -170,6 +171,15 @@ def apply_reduced(start: DataFrame | None, reduced: DataFrame, entity: Entity) -
     return merged.select(*out).select(*entity.names)
 
 
+def overlay(start: DataFrame, changed: DataFrame, entity: Entity) -> DataFrame:
+    """`start` with the field texts of `changed` (the keys and `fields`, a map) set on the rows of their keys."""
+    old = start.select(*entity.keys, *[F.col(c).alias(f"_old_{c}") for c, _ in entity.value_columns])
+    fields = F.col("fields")
+    return old.join(changed, list(entity.keys), "full_outer").select(*entity.keys, *[
+        F.when(F.coalesce(F.map_contains_key(fields, F.lit(c)), F.lit(False)), CASTS[kind](fields[c]).cast(entity.spark_type(kind)))
+        .otherwise(F.col(f"_old_{c}")).alias(c) for c, kind in entity.value_columns]).select(*entity.names)
+
+
 def merge_changes(start: DataFrame | None, messages: DataFrame, entity: Entity) -> DataFrame:
     """Batch form: apply every distinct change record of the entity's topic to `start`."""
     classified = classify(distinct_records(messages))
@@ -181,15 +191,22 @@ def valid_sale_events(messages: DataFrame) -> DataFrame:
     return sale_events(classify(distinct_records(messages.where(F.col("topic") == SALES.topic))))
 
 
+def event_sale_id(fields: Column) -> Column:
+    """The sale that a record of the sales topic announces, by its current or legacy field name."""
+    return whole_number(F.coalesce(fields["sale_id"], fields["id"]))
+
+
+def event_time(fields: Column) -> Column:
+    return parse_local_timestamp(F.coalesce(fields["sale_datetime"], fields["fecha_venta"]))
+
+
 def sale_events(classified: DataFrame) -> DataFrame:
     """The valid sale events among distinct, classified records."""
     f = F.col("fields")
-    raw_id = F.coalesce(f["sale_id"], f["id"]).try_cast("decimal(38,6)")
-    sale_id = F.when(raw_id == F.floor(raw_id), raw_id.try_cast("bigint"))
     events = classified.where((F.col("topic") == SALES.topic) & (F.col("status") == "routed")).select(
         "partition", "offset",
-        sale_id.alias("sale_id"),
-        parse_local_timestamp(F.coalesce(f["sale_datetime"], f["fecha_venta"])).alias("sale_time"),
+        event_sale_id(f).alias("sale_id"),
+        event_time(f).alias("sale_time"),
         whole_number(f["customer_id"]).alias("customer_id"),
         F.col("timestamp").alias("published"),
     )

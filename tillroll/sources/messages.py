@@ -73,13 +73,16 @@ def classify(messages: DataFrame) -> DataFrame:
     keys = F.json_object_keys(F.col("text"))
     is_init = F.col("text").rlike(INIT_MARKER)
     # Inside another object, text with anything after its value breaks that object.
-    whole = F.json_object_keys(F.concat(F.lit('{"value":'), F.col("text"), F.lit(',"end":1}')))
+    wrapped = F.concat(F.lit('{"value":'), F.col("text"), F.lit(',"end":1}'))
+    whole = F.json_object_keys(wrapped) == F.array(F.lit("value"), F.lit("end"))
+    # Other JSON functions also take single quotes and raw line breaks inside strings.
+    strict = F.from_json(wrapped, T.MapType(T.StringType(), T.StringType()), {"allowSingleQuotes": "false"}).isNotNull()
     # A variant keeps all digits of a number, but takes no object with a repeated field.
     exact = F.try_variant_get(F.try_parse_json(F.col("text")), "$", "map<string,string>")
     reason = (
         F.when(v.isNull(), F.lit("null_value"))
         .when(F.col("text").isNull(), F.lit("not_utf8"))
-        .when(~F.coalesce(whole == F.array(F.lit("value"), F.lit("end")), F.lit(False)), F.lit("bad_json"))
+        .when(~F.coalesce(whole & strict, F.lit(False)), F.lit("bad_json"))
         .when(keys.isNull(), F.lit("not_object"))
     )
     return (

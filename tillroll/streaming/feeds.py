@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.reco_reports import latest_recommendations
 from tillroll.sources.messages import RECOMMENDATION_TOPIC, classify
 from tillroll.streaming.state import VersionedTable
 
@@ -68,16 +69,14 @@ class RecommendationFeed:
         return kept.orderBy(*order)
 
 
-def stored_feed(docs_latest: DataFrame) -> DataFrame:
-    """The stored recommendations in the feed's shape, for when the topic is empty."""
-    return docs_latest.select(
-        F.lit(None).cast("int").alias("partition"),
-        F.lit(None).cast("bigint").alias("offset"),
-        "sale_id", "customer_id",
-        F.col("created_at").cast("timestamp").alias("arrival"),
-        F.lit(None).cast("int").alias("basket_size"),
-        F.col("recommendation_count").cast("int"),
-    )
+def stored_feed(docs: DataFrame, n: int = 50) -> DataFrame:
+    """The newest stored documents in the feed's shape, for when the topic is empty; their times are read as UTC."""
+    products = docs.select("sale_id", F.size("basket_products").alias("products"))
+    arrival = F.convert_timezone(F.lit("UTC"), F.current_timezone(), F.col("created_at"))
+    size = F.when(F.col("products") > 0, F.col("products")).otherwise(0)
+    return latest_recommendations(docs, n).join(products, "sale_id").select(
+        F.lit(None).cast("int").alias("partition"), F.lit(None).cast("bigint").alias("offset"), "sale_id", "customer_id",
+        arrival.cast("timestamp").alias("arrival"), size.alias("basket_size"), "recommendation_count")
 
 
 # Key fields whose presence makes a record processable, per topic.

@@ -2,8 +2,8 @@
 
 Each job streams `erp_messages` from the data root with the file source, runs
 until the available records are processed (`availableNow`) and returns the
-maintained result.  The same handlers run continuously when started with
-`start_*` on a Kafka or file stream and a processing-time trigger.
+maintained result.  The same classes run continuously when their `start` gets a Kafka
+or file stream and an interval.
 """
 
 from __future__ import annotations
@@ -14,14 +14,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import changes as ch
 from tillroll.operators.recommend import train
-from tillroll.operators.reco_reports import latest_recommendations
 from tillroll.session import new_run_dir
-from tillroll.sources.messages import stream_message_files
+from tillroll.sources.messages import classify, stream_message_files
 from tillroll.sources.tables import read_table
-from tillroll.streaming.change_sink import ChangeStreamSink
+from tillroll.streaming import baskets, live_views
 from tillroll.streaming.feeds import RecommendationFeed, ingest_counts, stored_feed
-from tillroll.streaming.scoring import ScoringSink
+from tillroll.streaming.sales_state import changed_sales
+from tillroll.streaming.scoring import SaleScorer
 from tillroll.streaming.state import VersionedTable
+from tillroll.streaming.upserts import StoreStream, start
 
 MESSAGES_FILE = "erp_messages.parquet"
 LIVE_REFRESH = "5 seconds"
@@ -33,77 +34,43 @@ def _messages_stream(spark: SparkSession, root: str, *entities: ch.Entity) -> Da
     return stream.where(F.col("topic").isin([e.topic for e in entities])) if entities else stream
 
 
-def start_foreach_batch(stream: DataFrame, handler, checkpoint: str,
-                        processing_time: str | None = None) -> StreamingQuery:
-    """Start a foreachBatch query; without a processing time it drains what is available."""
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-    if processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    else:
-        writer = writer.trigger(availableNow=True)
-    return writer.start()
-
-
-def run_change_sink(spark: SparkSession, stream: DataFrame, out_dir: str,
-                    **views: bool) -> ChangeStreamSink:
-    """Drain the stream into a sink; `views` turns on its views by name."""
-    sink = ChangeStreamSink(spark, out_dir, **views)
-    start_foreach_batch(stream, sink, f"{out_dir}/checkpoint").awaitTermination()
-    return sink
-
-
 def start_live_sales_metrics(spark: SparkSession, stream: DataFrame,
-                             out_dir: str) -> tuple[StreamingQuery, ChangeStreamSink]:
+                             out_dir: str) -> tuple[StreamingQuery, live_views.LiveSales]:
     """Keep store metrics and sales by day, payment and weekday current, refreshed every five seconds."""
-    sink = ChangeStreamSink(spark, out_dir, live_metrics=True, daily_sales=True)
-    q = start_foreach_batch(stream, sink, f"{out_dir}/checkpoint", LIVE_REFRESH)
-    return q, sink
-
-
-def write_current_tables(sink: ChangeStreamSink, starts: dict[str, DataFrame | None],
-                         out_dir: str) -> dict[str, str]:
-    """Materialise the current store tables from the sink's state."""
-    paths = {}
-    for topic, start in starts.items():
-        name = topic.split(".", 1)[1]
-        paths[name] = f"{out_dir}/current/{name}"
-        sink.current(topic, start).write.mode("errorifexists").parquet(paths[name])
-    return paths
+    live = live_views.LiveSales(spark, out_dir, "stores", "days")
+    return live.start(stream, LIVE_REFRESH), live
 
 
 def change_stream_sink(spark: SparkSession, root: str) -> DataFrame:
     """Apply the change stream to the store tables; returns the current sales table."""
     out = new_run_dir(spark, "change_sink")
-    sink = run_change_sink(spark, _messages_stream(spark, root), out)
-    starts = {
-        ch.SALES.topic: read_table(spark, root, "sale_headers").drop("ingest_seq"),
-        ch.PRODUCTS.topic: read_table(spark, root, "products"),
-        ch.CUSTOMERS.topic: read_table(spark, root, "customers"),
-        ch.SALES_ITEMS.topic: read_table(spark, root, "sales_items"),
-    }
-    paths = write_current_tables(sink, starts, out)
-    return spark.read.parquet(paths["sales"])
+    store = StoreStream(spark, out)
+    store.run(_messages_stream(spark, root))
+    tables = {ch.SALES: "sale_headers", ch.PRODUCTS: "products", ch.CUSTOMERS: "customers", ch.SALES_ITEMS: "sales_items"}
+    for entity, table in tables.items():
+        store.current(entity.topic, read_table(spark, root, table)).write.mode("errorifexists").parquet(f"{out}/current/{table}")
+    return spark.read.parquet(f"{out}/current/sale_headers")
+
+
+def _live_view(spark: SparkSession, root: str, view: str) -> DataFrame:
+    live = live_views.LiveSales(spark, new_run_dir(spark, "live"), view)
+    live.start(_messages_stream(spark, root)).awaitTermination()
+    return live.sums(view)
 
 
 def live_sales_metrics_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Per-store metrics of the sales' latest states, maintained per micro-batch."""
-    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "live"),
-                           live_metrics=True)
-    return sink.store_metrics()
+    """Per-store metrics of the sales' latest states, updated by every batch."""
+    return live_views.store_metrics(_live_view(spark, root, "stores"))
 
 
 def hourly_store_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly revenue and count per store by sale time, late records included."""
-    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "hourly"),
-                           hourly_windows=True)
-    return sink.hourly_store_sales()
+    return live_views.hourly_store_sales(_live_view(spark, root, "hours"))
 
 
 def live_sales_breakdown_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Sales by day, payment type and weekday, each sale counted once in its latest state."""
-    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES), new_run_dir(spark, "breakdown"),
-                           daily_sales=True)
-    return sink.sales_breakdown()
+    """Sales by day, weekday and payment type, each sale counted once in its latest state."""
+    return live_views.sales_breakdown(_live_view(spark, root, "days"))
 
 
 def attach_baskets(spark: SparkSession, root: str) -> DataFrame:
@@ -113,21 +80,35 @@ def attach_baskets(spark: SparkSession, root: str) -> DataFrame:
     folder.
     """
     out = new_run_dir(spark, "baskets")
-    sink = run_change_sink(spark, _messages_stream(spark, root, ch.SALES, ch.SALES_ITEMS), out)
-    found, dropped = sink.baskets()
+    lines = StoreStream(spark, out, (ch.SALES_ITEMS,))
+    announced = VersionedTable(spark, f"{out}/announced/sales")
+    sales = ch.sale_events(classify(_messages_stream(spark, root, ch.SALES))).select("sale_id").dropDuplicates()
+    queries = [*lines.start(_messages_stream(spark, root)), start(sales, announced.write, f"{out}/announced/checkpoint")]
+    for query in queries:
+        query.awaitTermination()
+    known = announced.every_batch()
+    known = spark.createDataFrame([], "sale_id bigint") if known is None else known.select("sale_id")
+    found, dropped = baskets.attach(known, lines.current(ch.SALES_ITEMS.topic))
     dropped.write.mode("errorifexists").parquet(f"{out}/dropped_sales")
     found.write.mode("errorifexists").parquet(f"{out}/baskets")
     return spark.read.parquet(f"{out}/baskets")
 
 
+def overdue_baskets_stream(spark: SparkSession, root: str, wait: str = "10 minutes") -> DataFrame:
+    """Announced sales without a line within `wait`, each reported by the batch that sees its wait end."""
+    overdue = baskets.OverdueBaskets(spark, new_run_dir(spark, "overdue_baskets"), wait)
+    overdue.start(_messages_stream(spark, root)).awaitTermination()
+    return overdue.result()
+
+
 def recommendation_feed_stream(spark: SparkSession, root: str, n: int = 50) -> DataFrame:
     """Newest n recommendation payloads; the stored documents when the topic is empty."""
     out = new_run_dir(spark, "reco_feed")
     feed = RecommendationFeed(spark, out, n)
-    start_foreach_batch(_messages_stream(spark, root), feed, f"{out}/checkpoint").awaitTermination()
+    start(_messages_stream(spark, root), feed, f"{out}/checkpoint").awaitTermination()
     result = feed.result()
     if result is None or result.isEmpty():
-        return stored_feed(latest_recommendations(read_table(spark, root, "reco_documents"), n))
+        return stored_feed(read_table(spark, root, "reco_documents"), n)
     return result
 
 
@@ -145,9 +126,7 @@ def stream_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
     def publish(batch: DataFrame, batch_id: int) -> None:
         updates.write(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(publish)
-         .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
-    q.awaitTermination()
+    start(counts, publish, f"{out}/checkpoint", "update").awaitTermination()
     updates_df = spark.read.parquet(f"{out}/updates")
     per_batch_counts(updates_df).write.mode("errorifexists").parquet(f"{out}/batch_counts")
     return updates_df.groupBy("topic", "partition", "status").agg(
@@ -182,8 +161,8 @@ def recommend_stream(spark: SparkSession, root: str) -> DataFrame:
     model, support = train(items)
     model.write.mode("errorifexists").parquet(f"{out}/model/item_sim")
     support.write.mode("errorifexists").parquet(f"{out}/model/item_support")
-    sink = ScoringSink(spark, out, spark.read.parquet(f"{out}/model/item_sim"),
-                       read_table(spark, root, "products"), read_table(spark, root, "sale_headers"), items)
-    stream = _messages_stream(spark, root, ch.SALES, ch.SALES_ITEMS)
-    start_foreach_batch(stream, sink, f"{out}/checkpoint").awaitTermination()
-    return sink.recommendations()
+    scorer = SaleScorer(spark, out, spark.read.parquet(f"{out}/model/item_sim"),
+                        read_table(spark, root, "products"), read_table(spark, root, "sale_headers"), items)
+    changed = changed_sales(_messages_stream(spark, root), ch.SALES, ch.SALES_ITEMS)
+    start(changed, scorer, f"{out}/checkpoint", "update").awaitTermination()
+    return scorer.recommendations()

@@ -1,11 +1,10 @@
 """Streaming scorer: keeps one recommendation document per sale current.
 
-A ChangeStreamSink that, after each micro-batch, scores every sale whose header or
-lines changed in that batch, using the stored model.  A sale's basket and customer
-come from the stored tables with all streamed changes applied, so a header that
-arrives alone still meets its stored lines.  Each batch writes the documents it
-made, and the same documents as records for the recommendations topic; the newest
-document of a sale is the current one.
+Every batch brings the sales whose header or lines changed, with all that the stream has
+said about them (see sales_state).  Laid over their stored rows, that gives their current
+basket and customer, so a header that arrives alone still meets its stored lines.  Each
+batch writes the documents it made, and the same documents as records for the
+recommendations topic; the newest document of a sale is the current one.
 """
 
 from __future__ import annotations
@@ -15,47 +14,44 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
 from tillroll.operators import recommend as rec
-from tillroll.streaming.change_sink import ChangeStreamSink
+from tillroll.streaming.sales_state import HEADER
 from tillroll.streaming.state import VersionedTable
 
 
-class ScoringSink(ChangeStreamSink):
-    """`sales` and `items` are the stored tables that the stream changes."""
+class SaleScorer:
+    """foreachBatch handler; `sales` and `items` are the stored tables that the stream changes."""
 
     def __init__(self, spark: SparkSession, out_dir: str, model: DataFrame, products: DataFrame,
                  sales: DataFrame, items: DataFrame, k: int = rec.TOP_RECOMMENDATIONS):
-        super().__init__(spark, out_dir)
-        self.model, self.products, self.k = model, products, k
-        self.stored = {ch.SALES.topic: sales, ch.SALES_ITEMS.topic: items}
-        self.documents = VersionedTable(spark, f"{self.out_dir}/views/recommendations")
-        self.published = VersionedTable(spark, f"{self.out_dir}/published")
+        self.spark, self.model, self.products, self.k = spark, model, products, k
+        self.sales, self.items = sales, items
+        self.documents = VersionedTable(spark, f"{out_dir.rstrip('/')}/views/recommendations")
+        self.published = VersionedTable(spark, f"{out_dir.rstrip('/')}/published")
 
-    def _process(self, classified: DataFrame, batch_id: int) -> None:
-        super()._process(classified, batch_id)
-        headers, lines = (ch.keyed_changes(classified, e).select("sale_id") for e in (ch.SALES, ch.SALES_ITEMS))
-        touched = headers.unionByName(lines).distinct()
-        sales, items = (self._current_rows(e, touched, batch_id) for e in (ch.SALES, ch.SALES_ITEMS))
-        self.documents.write(self._score(sales, items), batch_id)
-        made = self.spark.read.parquet(self.documents.version_path(batch_id))
-        self.published.write(published_documents(made), batch_id)
-
-    def _current_rows(self, entity: ch.Entity, touched: DataFrame, batch_id: int) -> DataFrame:
-        """The touched sales' rows of a stored table, with every change up to this batch."""
-        start = self.stored[entity.topic].join(touched, "sale_id", "left_semi")
-        reduced = self.state[entity.topic].read_before(batch_id + 1)
-        if reduced is None:
-            return start.select(*entity.names)
-        return ch.apply_reduced(start, reduced.join(touched, "sale_id", "left_semi"), entity)
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        changed = changed.persist()
+        try:
+            low, high = changed.agg(F.min("sale_id"), F.max("sale_id")).first()
+            # New sales have high ids, so the range lets the reader skip most of a stored table.
+            stored = [t.where(F.col("sale_id").between(low, high)).join(changed, "sale_id", "left_semi") for t in (self.sales, self.items)]
+            parts = changed.select("sale_id", F.explode("after").alias("part", "fields"))
+            headers = parts.where(F.col("part") == HEADER).drop("part")
+            lines = parts.where(F.col("part") != HEADER).withColumn("line_n", F.col("part").cast("bigint")).drop("part")
+            sales, items = ch.overlay(stored[0], headers, ch.SALES), ch.overlay(stored[1], lines, ch.SALES_ITEMS)
+            self.documents.write(self._score(sales, items), batch_id)
+            made = self.spark.read.parquet(self.documents.version_path(batch_id))
+            self.published.write(published_documents(made), batch_id)
+        finally:
+            changed.unpersist()
 
     def _score(self, sales: DataFrame, items: DataFrame) -> DataFrame:
         return rec.recommendation_documents(sales, items, rec.recommend(items, self.model, self.k), self.products)
 
     def recommendations(self) -> DataFrame:
         """The newest document of every scored sale."""
-        paths = [self.documents.version_path(v) for v in self.documents.versions()]
-        if not paths:
-            return self._score(*(self.stored[e.topic].limit(0) for e in (ch.SALES, ch.SALES_ITEMS)))
-        docs = self.spark.read.option("basePath", self.documents.path).parquet(*paths)
+        docs = self.documents.every_batch()
+        if docs is None:
+            return self._score(self.sales.limit(0), self.items.limit(0))
         document = F.struct(*[c for c in docs.columns if c != "batch"])
         return docs.groupBy("sale_id").agg(F.max_by(document, "batch").alias("newest")).select("newest.*")
 

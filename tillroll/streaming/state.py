@@ -1,17 +1,13 @@
-"""Batch-versioned Parquet tables for state kept by foreachBatch sinks.
+"""Tables that a stream writes one batch at a time.
 
-Micro-batch n writes its version of a table to `<path>/batch=<n>` and reads the
-newest version older than n.  A batch that is re-run after a failure or a
-restart from the checkpoint therefore reads the same input state and rewrites
-the same version, so every sink built on this is idempotent by batch id.
-Versions are never removed by the jobs themselves, and a committed version is
-never rewritten.
+Batch n of a stream writes its rows to `<path>/batch=<n>`.  A batch that runs again after
+a failure finds its rows committed and leaves them, so what a stream publishes from
+foreachBatch stays exact.  Running state itself (latest values, sums, known keys) lives in
+Spark's own state store and its checkpoint.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -50,6 +46,11 @@ class VersionedTable:
         v = self.versions()
         return self.spark.read.parquet(self.version_path(v[-1])) if v else None
 
+    def every_batch(self) -> DataFrame | None:
+        """The rows of all batches, with `batch`."""
+        paths = [self.version_path(v) for v in self.versions()]
+        return self.spark.read.option("basePath", self.path).parquet(*paths) if paths else None
+
     def committed(self, batch_id: int) -> bool:
         return batch_id in self.versions()
 
@@ -63,47 +64,3 @@ class VersionedTable:
         if self.committed(batch_id):
             return
         df.write.mode("overwrite").parquet(self.version_path(batch_id))
-
-
-class ChangeLog(VersionedTable):
-    """A table kept as the changes of each batch; `combine` merges the rows of several versions.
-
-    Writing a batch costs what the batch changed, not what the table holds.  Batch n
-    (counted from 1) also takes in the batches just before it, as many as the largest
-    power of two dividing n leaves room for.  So a change is written again at most
-    log2(n) times, and a reader combines at most log2(n) versions.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(spark, path)
-        self.combine = combine
-
-    def _read(self, after: int, until: int) -> DataFrame | None:
-        """The combined changes of the batches after `after` up to `until`."""
-        paths = []
-        for version in reversed(self.versions()):
-            if after < version <= until:
-                paths.append(self.version_path(version))
-                until = _start(version)
-        if not paths:
-            return None
-        rows = self.spark.read.parquet(*paths)
-        return rows if len(paths) == 1 else self.combine(rows)
-
-    def read_before(self, batch_id: int) -> DataFrame | None:
-        return self._read(-1, batch_id - 1)
-
-    def latest(self) -> DataFrame | None:
-        known = self.versions()
-        return self._read(-1, known[-1]) if known else None
-
-    def write(self, df: DataFrame, batch_id: int) -> None:
-        """Write the changes of a batch, one row per key; a committed version is kept as it is."""
-        older = self._read(_start(batch_id), batch_id - 1)
-        super().write(df if older is None else self.combine(older.unionByName(df)), batch_id)
-
-
-def _start(version: int) -> int:
-    """The last batch that the version of a change log does not take in."""
-    number = version + 1
-    return version - (number & -number)
