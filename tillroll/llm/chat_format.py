@@ -34,12 +34,24 @@ def unescape(text: str) -> str:
     return re.sub(r"<(\\*)\\\|", r"<\1|", text)
 
 
-def visit(part: Column) -> Column:
-    """A part as text: escaped, or the placeholder of its kind; parts of unknown kinds are left out."""
-    shown = F.when(part["kind"] == "text", escape(F.coalesce(part["text"], F.lit(""))))
+def visit(state: Column, part: Column) -> Column:
+    """Add a part to `state`: finished text, and open text that the next part may continue.
+
+    Text is escaped once no more follows it, since two parts can hold a control string
+    together.  Media become the placeholder of their kind; unknown kinds are left out.
+    """
+    visited = F.when(part["kind"] == "text", F.struct(
+        state["finished"].alias("finished"), F.concat(state["open"], F.coalesce(part["text"], F.lit(""))).alias("open")))
     for kind, mark in PLACEHOLDERS.items():
-        shown = shown.when(part["kind"] == kind, mark)
-    return shown.otherwise("")
+        visited = visited.when(part["kind"] == kind, F.struct(
+            F.concat(state["finished"], escape(state["open"]), F.lit(mark)).alias("finished"), F.lit("").alias("open")))
+    return visited.otherwise(state)
+
+
+def flatten(parts: Column) -> Column:
+    """The parts of a turn as one text; null: empty."""
+    nothing = F.struct(F.lit("").alias("finished"), F.lit("").alias("open"))
+    return F.coalesce(F.aggregate(parts, nothing, visit, lambda state: F.concat(state["finished"], escape(state["open"]))), F.lit(""))
 
 
 def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "turn", role: str = "role", parts: str = "parts",
@@ -56,7 +68,7 @@ def format_conversations(turns: DataFrame, key: str = "conv_id", turn: str = "tu
     """
     media = F.filter(parts, lambda p: p["kind"].isin(*MEDIA))
     name = F.regexp_replace(F.regexp_replace(escape(F.coalesce(F.col(role), F.lit(""))), "%", "%25"), "\n", "%0A")
-    head, body = F.concat(F.lit(START), name, F.lit("\n")), F.array_join(F.transform(F.coalesce(parts, F.array().cast(f"array<{PART}>")), visit), "")
+    head, body = F.concat(F.lit(START), name, F.lit("\n")), flatten(F.col(parts))
     written = turns.select(
         F.col(key).alias("key"), F.col(turn).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
         head.alias("head"), body.alias("body"), F.coalesce(media, F.array().cast(f"array<{PART}>")).alias("media"),
