@@ -57,7 +57,8 @@ def test_sums_in_another_order_have_no_relevance(spark):
 @pytest.mark.parametrize(("sales", "quantity", "discount", "priced"), [
     ("1.00499999999", "1", "0", "1.00"), ("1.005", "1", "0", "1.01"), ("-1.005", "1", "0", "-1.01"), ("80", "4", "0.2", "25.00"),
     ("0.30000000000000004", "2.9999999999", "0", "0.15"), ("5", "0", "0.5", "0.00"), ("1", "1", "0.9999996", "2500000.00"),
-    ("1" * 21, "1", "0", "bad_sales"), ("1", "1" * 21, "0", "bad_quantity"), ("1", "1", "0.99999999999999", "bad_discount"),
+    ("9999999999999999.99", "1", "0", "9999999999999999.99"), ("-4999999999999999.99", "1", "0.5", "-9999999999999999.98"),
+    ("10000000000000000", "1", "0", "bad_sales"), ("1" * 21, "1", "0", "bad_sales"), ("1", "1" * 21, "0", "bad_quantity"), ("1", "1", "0.99999999999999", "bad_discount"),
 ])
 def test_lines_are_priced_exactly_or_refused(spark, sales, quantity, discount, priced):
     row = spark.createDataFrame([("1/2/2024", sales, quantity, discount)], "order_date string, sales string, quantity string, discount string")
