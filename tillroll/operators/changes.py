@@ -98,8 +98,8 @@ def _val(c: str) -> str:
     return f"_val_{c}"
 
 
-def keyed_changes(classified: DataFrame, entity: Entity) -> DataFrame:
-    """Routed records of the entity's topic with their typed key; key-less ones dropped."""
+def keyed_changes(classified: DataFrame, entity: Entity, *more: Column) -> DataFrame:
+    """Routed records of the entity's topic with their typed key and `more`; key-less ones dropped."""
     routed = classified.where(
         (F.col("topic") == entity.topic) & (F.col("status") == "routed")
     )
@@ -107,6 +107,7 @@ def keyed_changes(classified: DataFrame, entity: Entity) -> DataFrame:
         *[whole_number(F.col("fields")[k]).alias(k) for k in entity.keys],
         "fields",
         F.struct("offset", "partition").alias("_order"),
+        *more,
     )
     present = F.lit(True)
     for k in entity.keys:
@@ -127,14 +128,14 @@ def keyless_records(classified: DataFrame, entity: Entity) -> DataFrame:
     return classified.where(lacks_key(entity))
 
 
-def reduce_changes(changes: DataFrame, entity: Entity) -> DataFrame:
-    """One row per key: for every column the latest order that carried it and its text."""
+def reduce_changes(changes: DataFrame, entity: Entity, *more: str) -> DataFrame:
+    """One row per key (and value of `more`): for every column the latest order that carried it and its text."""
     aggs = []
     for c, _ in entity.value_columns:
         carried = F.when(F.map_contains_key(F.col("fields"), F.lit(c)), F.col("_order"))
         aggs.append(F.max(carried).alias(_set(c)))
         aggs.append(F.max_by(F.col("fields")[c], carried).alias(_val(c)))
-    return changes.groupBy(*entity.keys).agg(*aggs)
+    return changes.groupBy(*entity.keys, *more).agg(*aggs)
 
 
 def combine_reduced(reductions: DataFrame, entity: Entity) -> DataFrame:

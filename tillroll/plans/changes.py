@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import changes as ch
+from tillroll.operators.versions import row_history
 from tillroll.session import new_run_dir
 from tillroll.sources import messages as msg
 from tillroll.sources.tables import read_table
@@ -51,3 +52,10 @@ def valid_sale_events(spark: SparkSession, root: str) -> DataFrame:
     invalid.agg(F.count(F.lit(1)).alias("invalid_sale_records")).write.mode("errorifexists").parquet(
         f"{path}/invalid_count")
     return events
+
+
+def product_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each product with its period of validity, written under the work folder."""
+    path = new_run_dir(spark, "product_history")
+    row_history(read_table(spark, root, "products"), msg.read_messages(spark, root), ch.PRODUCTS).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

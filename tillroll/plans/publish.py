@@ -83,6 +83,14 @@ def read_mart(spark: SparkSession, mart_dir: str, name: str) -> DataFrame | None
     return VersionedTable(spark, f"{mart_dir}/{name}").latest()
 
 
+def ranked_marts(sales: DataFrame, items: DataFrame, products: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "top_products": marts.top_products(items, sales),
+        "customer_analysis": marts.customer_analysis(sales),
+        "category_analysis": marts.category_analysis(items, sales, products),
+    }
+
+
 def refresh_marts(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
     """Recompute the five marts and replace each stored one when its result is non-empty.
 
@@ -99,10 +107,7 @@ def refresh_marts(spark: SparkSession, root: str, mart_dir: str) -> DataFrame:
     results = {
         "daily_sales_summary": marts.daily_sales_summary(sales),
         "store_analysis": marts.store_analysis(sales),
-        "top_products": marts.top_products(items, sales),
-        "customer_analysis": marts.customer_analysis(sales),
-        "category_analysis": marts.category_analysis(items, sales, products),
-    }
+    } | ranked_marts(sales, items, products)
     stage = new_run_dir(spark, "mart_stage")
     counts = []
     for name, df in results.items():

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import alerts, history, integrity, live, marts, profile
+from tillroll.operators import alerts, demand, history, integrity, live, marts, profile
+from tillroll.session import materialize, new_run_dir
 from tillroll.sources.tables import read_table, table_exists
 
 
@@ -185,3 +186,16 @@ def store_performance_alerts(spark: SparkSession, root: str, window: int = 28, t
 def store_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
     """Every check that a sale's header, lines, customer or products fail."""
     return integrity.integrity_faults(*(read_table(spark, root, t) for t in ("sale_headers", "sales_items", "customers", "products")))
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    """What to order of each active product for the next four weeks.
+
+    The forecast's error on the last four weeks is written under the run folder, beside
+    that of repeating the four weeks before.
+    """
+    active = read_table(spark, root, "products").where("active = 1").select("product_id", "supplier_code", "stock")
+    units = materialize(demand.units_by_period(active, _sales(spark, root), read_table(spark, root, "sales_items")))
+    weights = demand.fit(units)
+    demand.forecast_error(units, weights).write.mode("errorifexists").parquet(new_run_dir(spark, "forecast_error"))
+    return demand.replenishment(units, weights)
