@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import evaluation
+from tillroll.operators import campaigns, evaluation
 from tillroll.operators import recommend as rec
 from tillroll.session import materialize, new_run_dir
 from tillroll.sources.tables import read_table
@@ -111,3 +111,27 @@ def recommender_evaluation(spark: SparkSession, root: str) -> DataFrame:
     ranks = spark.read.parquet(f"{path}/ranks")
     evaluation.hit_summary(ranks).write.mode("errorifexists").parquet(f"{path}/summary")
     return ranks
+
+
+def customer_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten new products for each customer: run 'current' from all sales, run 'test' without the newest month.
+
+    Both models are saved under the run folder, with the number of products of run
+    'test' that were bought in the newest month, beside that of the most-bought ones.
+    """
+    sales, items = _sales(spark, root), _items(spark, root)
+    path = new_run_dir(spark, "campaigns")
+    bought = materialize(campaigns.purchases(sales, items))
+    newest = F.lit(bought.agg(F.max("month")).first()[0]).cast("date")
+    early = sales.where(F.to_date("sale_datetime") < newest).select("sale_id")
+    runs = {"test": (bought.where(F.col("month") < newest), items.join(early, "sale_id", "left_semi")), "current": (bought, items)}
+    for run, (known, lines) in runs.items():
+        save_model(*rec.train(lines), f"{path}/{run}")
+        model = load_model(spark, f"{path}/{run}")[0]
+        campaigns.recommend_to_customers(known, model).select(F.lit(run).alias("run"), "*").write.mode("append").parquet(f"{path}/recommended")
+    found = spark.read.parquet(f"{path}/recommended")
+    later = bought.where(F.col("month") == newest)
+    most_bought = campaigns.recommend_to_customers(runs["test"][0], load_model(spark, f"{path}/test")[0], weight=0.0)
+    counts = [(campaigns.hits(found.where("run = 'test'"), later), campaigns.hits(most_bought, later))]
+    spark.createDataFrame(counts, "hits long, most_bought_hits long").write.mode("errorifexists").parquet(f"{path}/hits")
+    return found
