@@ -123,11 +123,6 @@ def lacks_key(entity: Entity) -> Column:
     return (F.col("topic") == entity.topic) & (F.col("status") == "routed") & missing
 
 
-def keyless_records(classified: DataFrame, entity: Entity) -> DataFrame:
-    """Routed records of the entity's topic that lack a usable key."""
-    return classified.where(lacks_key(entity))
-
-
 def reduce_changes(changes: DataFrame, entity: Entity, *more: str) -> DataFrame:
     """One row per key (and value of `more`): for every column the latest order that carried it and its text."""
     aggs = []
