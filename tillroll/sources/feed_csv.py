@@ -33,6 +33,9 @@ CP1252_HIGH = (
 )
 C1_CONTROLS = "".join(chr(b) for b in range(0x80, 0xA0))
 
+# A quoted field from one separator to the next.
+COMPLETE_FIELD = r'(?<=^|,)"[^"]*+(?:""[^"]*+)*+"(?=,|$)'
+
 log = logging.getLogger(__name__)
 
 
@@ -52,6 +55,20 @@ def _raw_fields(spark: SparkSession, path: str, multi_line: bool) -> DataFrame:
     )
 
 
+def has_quoted_line_breaks(spark: SparkSession, path: str) -> bool:
+    """Whether a record may go on after the end of its line, so that only whole files can be parsed.
+
+    No record does if each line consists of complete fields: either without quotes, or
+    wholly quoted with inner quotes doubled.  Lines with other quotes, lone carriage
+    returns or nothing but blanks count as breaks too, since the two ways of parsing
+    read them differently.
+    """
+    line = F.regexp_replace("value", "\r$", "")
+    rest = F.regexp_replace(line, COMPLETE_FIELD, "")
+    odd = rest.contains('"') | line.contains("\r") | ((F.trim(line) == "") & (line != ""))
+    return not spark.read.option("lineSep", "\n").text(path).where(odd).isEmpty()
+
+
 def _bytes(c: Column) -> Column:
     return F.encode(c, LATIN1)
 
@@ -105,12 +122,15 @@ def _decoder(encoding: str):
 
 
 def read_feed_csv(spark: SparkSession, path: str, encoding: str | None = None,
-                  multi_line: bool = True) -> tuple[DataFrame, str]:
+                  multi_line: bool | None = None) -> tuple[DataFrame, str]:
     """Read the export with header, every column as text; returns (rows, encoding used).
 
-    Empty fields are null.  `multi_line` allows quoted line breaks; turn it off for
-    exports known to have none, which lets Spark split large files.
+    Empty fields are null.  An export without quoted line breaks is split over many
+    tasks, however few files it has; one with such breaks is read a file to a task.
+    `multi_line` says which it is and saves the pass over the lines that finds out.
     """
+    if multi_line is None:
+        multi_line = has_quoted_line_breaks(spark, path)
     raw = _raw_fields(spark, path, multi_line)
     used = encoding or detect_encoding(raw)
     log.info("reading %s as %s%s", path, used, "" if encoding else " (detected)")
