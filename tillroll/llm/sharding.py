@@ -11,6 +11,8 @@ one at most.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -50,7 +52,7 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     home = F.filter("homes", lambda h: h["end"] > F.col("rank"))[0]["shard"]
     alone = with_rank(known.where("homes is null").withColumn("all", F.lit(0)), ["all"], "rank")
     room = [limit - taken.get(shard, 0) for shard, limit in enumerate(limits)]
-    free = filled(F.col("rank"), [sum(room[: i + 1]) for i in range(shards)])
+    free = filled(_dealt_out(F.col("rank"), sum(room)), [sum(room[: i + 1]) for i in range(shards)])
     columns = ["key", "size", "text_crc32", "row", "part"]
     placed = linked.select(*columns, home.alias("shard")).union(alone.select(*columns, free.alias("shard")))
     return with_rank(placed, ["shard"], "slot").select(
@@ -58,6 +60,14 @@ def shard_documents(docs: DataFrame, shards: int, key: str = "doc_id", text: str
     )
 
 
+def _dealt_out(rank: Column, total: int) -> Column:
+    """Each rank below `total` at a place of its own, neighbours far apart, so that no part of the table fills one shard."""
+    step = max(1, min(int(total * 0.618), (1 << 62) // max(1, total)))
+    while math.gcd(step, total) > 1:
+        step -= 1
+    return rank * step % F.lit(max(1, total))
+
+
 def _first_shards(rows: DataFrame, shards: int) -> DataFrame:
     """(text, shard, copies) of the texts with copies, with all rows dealt out in turn."""
     start = (F.col("position") % shards).cast("int")
