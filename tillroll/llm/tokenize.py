@@ -16,7 +16,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from tillroll.llm.byte_pairs import Assembler, distinct_pieces, encoding, token_
 
 BLOCK_BYTES = 8 << 20
 MOST_GROUPS = 4096
+MOST_PARTITIONS = 50_000  # beyond that, a partition holds several blocks, one after the other
 KNOWN_PIECES = 300_000
 DECODED_ROWS = 256
 PACKED = "block int, piece_group int, packed binary"
@@ -40,13 +40,15 @@ def encode(docs: DataFrame, vocabulary: bytes, key: str, text: str = "text") ->
     blocks = max(1, math.ceil(size / BLOCK_BYTES))
     groups = min(blocks, MOST_GROUPS)
     kind = docs.schema[key].dataType.simpleString()
-    block = F.pmod(F.xxhash64("key", F.octet_length("content")), F.lit(blocks)).cast("int")
+    block = F.pmod(F.xxhash64("key", "content"), F.lit(blocks)).cast("int")
 
     def pack_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            table = pa.table(batch)
-            parts = {b: table.filter(pc.equal(table["block"], b)).drop(["block"]) for b in table["block"].unique().to_pylist()}
-            yield packed_rows([(b, 0, part) for b, part in parts.items()])
+            own = batch.column(2).to_numpy()
+            order = np.argsort(own, kind="stable")
+            starts = np.flatnonzero(np.diff(own[order], prepend=-1)).tolist()
+            table = pa.table(batch).drop(["block"])
+            yield packed_rows([(int(own[order[a]]), 0, table.take(pa.array(order[a:b]))) for a, b in zip(starts, [*starts[1:], len(own)], strict=True)])
 
     def send_pieces(own: tuple, rows: pa.Table) -> pa.Table:
         parts = defaultdict(list)
@@ -81,7 +83,7 @@ def encode(docs: DataFrame, vocabulary: bytes, key: str, text: str = "text") ->
 
     texts = (
         docs.select(F.col(key).alias("key"), content.alias("content")).withColumn("block", block)
-        .mapInArrow(pack_texts, PACKED).repartition(blocks, "block")
+        .mapInArrow(pack_texts, PACKED).repartition(min(blocks, MOST_PARTITIONS), "block")
     )
     pieces = texts.groupBy("block").applyInArrow(send_pieces, PACKED)
     encoded = pieces.repartition(groups, "piece_group").mapInArrow(encode_pieces, PACKED)
