@@ -8,8 +8,9 @@ or symbols that stand for letters make no difference.
 from __future__ import annotations
 
 import math
+import re
 import unicodedata
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -33,12 +34,13 @@ LOOK_ALIKES = {
 # Harmless phrases that contain words of common toxic lexicons.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "clownfish", "sore loser", "idiot proof")
 
+# A word with signs or digits between its letters, up to the next blank.
+BROKEN_WORD = re.compile(r"(?<![^\W\d_])[^\W\d_]++(?:(?!\s)[\W\d_])++[^\W\d_]\S*+")
 TERM_LENGTHS = range(4, 13)
 SAMPLE_ROWS = 8000
 LEAST_PRECISION = 0.98
 LEAST_SURPRISE = 12.0
 KEPT_SUPPORT = 0.97
-MOST_TERMS = 5000
 HIT_FACTOR = 0.9
 SHORT_TEXT_WORDS = 25
 
@@ -105,7 +107,7 @@ def learn_lexicon(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     useful = (
         counts.where("length(trim(term)) > 0").withColumns({"precision": precision, "surprise": surprise})
         .where((F.col("precision") >= LEAST_PRECISION) & (F.col("surprise") >= LEAST_SURPRISE))
-        .orderBy(F.desc("surprise"), "term").limit(MOST_TERMS)
+        .orderBy(F.desc("surprise"), "term")
     )
     terms = {r["term"]: r for r in useful.collect()}
     chosen = distinct_terms({term: row["toxic"] for term, row in terms.items()})
@@ -144,12 +146,13 @@ def _count_beginnings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def distinct_terms(support: dict[str, int]) -> list[str]:
     """One term for each family of terms that begin alike: the longest that keeps nearly all documents."""
-    chosen = []
+    chosen, next_terms = [], defaultdict(list)
+    for term in support:
+        next_terms[term[:-1]].append(term)
     for term in sorted(support, key=len):
         if any(term[:n] in support for n in range(TERM_LENGTHS[0], len(term))):
             continue
-        while longer := [t for t in support if len(t) == len(term) + 1 and t.startswith(term)
-                         and support[t] >= KEPT_SUPPORT * support[term]]:
+        while longer := [t for t in next_terms[term] if support[t] >= KEPT_SUPPORT * support[term]]:
             term = max(longer, key=support.get)
         chosen.append(term)
     return chosen
@@ -159,7 +162,7 @@ def score_documents(docs: DataFrame, lexicon: Lexicon, text: str = "text", limit
     """`docs` with `toxicity` (0 to 1) and `toxic` (toxicity >= limit), from the whole text.
 
     Each word that begins with a term adds the term's weight, unless it lies in an
-    exception phrase.  The sum loses the hits expected by chance in a text of that
+    exception phrase.  Signs between the letters of a word make no difference.  The sum loses the hits expected by chance in a text of that
     length and counts more in texts of few words.  Null and empty texts score 0.
     """
 
@@ -187,7 +190,12 @@ def _matcher(lexicon: Lexicon):
         lowered = text.lower()
         harmless, hits = [], {}
         if len(automaton):
-            for end, (length, weight) in automaton.iter(fold(lowered)):
+            folded = fold(lowered)
+            for word in BROKEN_WORD.finditer(folded):
+                letters = "".join(filter(str.isalpha, word[0]))
+                if weight := max((lexicon.weights.get(letters[:n], 0.0) for n in TERM_LENGTHS), default=0.0):
+                    hits[word.start()] = weight
+            for end, (length, weight) in automaton.iter(folded):
                 start = end + 1 - length
                 if start and lowered[start - 1].isalpha():
                     continue
@@ -195,7 +203,13 @@ def _matcher(lexicon: Lexicon):
                     harmless.append((start, end))
                 else:
                     hits[start] = max(weight, hits.get(start, 0.0))
-        weight = sum(w for at, w in hits.items() if not any(a <= at <= b for a, b in harmless))
+        harmless.sort(reverse=True)
+        weight, harmless_to = 0.0, -1
+        for start in sorted(hits):
+            while harmless and harmless[-1][0] <= start:
+                harmless_to = max(harmless_to, harmless.pop()[1])
+            if start > harmless_to:
+                weight += hits[start]
         return weight, lowered.count(" ") + lowered.count("\n") + 1
 
     return find
