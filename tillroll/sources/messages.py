@@ -43,6 +43,12 @@ def stream_message_files(spark: SparkSession, folder: str, file_glob: str = "*.p
     return reader.parquet(folder)
 
 
+def stream_message_table(spark: SparkSession, root: str, table: str = "erp_messages") -> DataFrame:
+    """Stream stored change records, whether the table is one Parquet file or a folder of them."""
+    # A file source takes a single file only by a pattern; the braces match just this name.
+    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(f"{root.rstrip('/')}/{{{table}}}.parquet")
+
+
 def stream_topics(spark: SparkSession, bootstrap_servers: str, topics: list[str],
                   starting_offsets: str = "earliest",
                   max_offsets_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators import changes as ch
 from tillroll.operators.recommend import train
 from tillroll.session import new_run_dir
-from tillroll.sources.messages import classify, stream_message_files
+from tillroll.sources.messages import classify, stream_message_table
 from tillroll.sources.tables import read_table
 from tillroll.streaming import baskets, live_views
 from tillroll.streaming.feeds import RecommendationFeed, ingest_counts, stored_feed
@@ -24,13 +24,12 @@ from tillroll.streaming.scoring import SaleScorer
 from tillroll.streaming.state import VersionedTable
 from tillroll.streaming.upserts import StoreStream, start
 
-MESSAGES_FILE = "erp_messages.parquet"
 LIVE_REFRESH = "5 seconds"
 
 
 def _messages_stream(spark: SparkSession, root: str, *entities: ch.Entity) -> DataFrame:
     """The stored change records as a stream, of the given entities only if there are any."""
-    stream = stream_message_files(spark, root, MESSAGES_FILE)
+    stream = stream_message_table(spark, root)
     return stream.where(F.col("topic").isin([e.topic for e in entities])) if entities else stream
 
 
@@ -127,7 +126,9 @@ def stream_ingest_quality(spark: SparkSession, root: str) -> DataFrame:
         updates.write(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
     start(counts, publish, f"{out}/checkpoint", "update").awaitTermination()
-    updates_df = spark.read.parquet(f"{out}/updates")
+    updates_df = updates.every_batch()
+    if updates_df is None:
+        updates_df = spark.createDataFrame([], "topic string, partition int, status string, messages bigint, batch_id bigint")
     per_batch_counts(updates_df).write.mode("errorifexists").parquet(f"{out}/batch_counts")
     return updates_df.groupBy("topic", "partition", "status").agg(
         F.max_by("messages", "batch_id").alias("messages"))
