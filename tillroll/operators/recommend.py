@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.similar_products import similar_products
 from tillroll.session import materialize
 
 MIN_SUPPORT = 5
@@ -178,23 +179,11 @@ def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
               basket_rows: DataFrame | None = None) -> DataFrame:
     """Top k products per sale by summed similarity to its basket, basket items excluded.
 
-    `basket_rows` may pass baskets already computed from `items`.  Candidates are summed per (sale,
-    product) with map-side combining, and basket items are excluded inside the
-    same aggregate: basket rows join the candidates with a flag, and any (sale,
-    product) carrying the flag is dropped.  The per-sale top k then keeps at most
-    k rows per sale and task before its shuffle.
+    `basket_rows` may pass baskets already computed from `items`.
     """
     b = basket_rows if basket_rows is not None else baskets(items)
-    m = model.select(F.col("item").alias("product_id"), "neighbor", "sim")
-    cand = b.join(m, "product_id").select(
-        "sale_id", F.col("neighbor").alias("product_id"), "sim", F.lit(False).alias("in_basket"))
-    own = b.select("sale_id", "product_id", F.lit(0.0).alias("sim"), F.lit(True).alias("in_basket"))
-    scored = (
-        cand.unionByName(own)
-        .groupBy("sale_id", "product_id")
-        .agg(F.sum("sim").alias("score"), F.max("in_basket").alias("in_basket"))
-        .where(~F.col("in_basket"))
-    )
+    own = materialize(b.select(F.col("sale_id").alias("owner"), "product_id"))
+    scored = similar_products(own, model, k).select(F.col("owner").alias("sale_id"), "product_id", F.col("sim").alias("score"))
     w = Window.partitionBy("sale_id").orderBy(F.desc(F.round("score", 9)), F.asc("product_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))
