@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.similar_products import similar_products
+from tillroll.session import materialize
+
 PRODUCTS_EACH = 10
 # What a summed similarity of 1 counts, against being bought by every customer.
 SIMILARITY_WEIGHT = 0.1
@@ -31,20 +34,22 @@ def recommend_to_customers(bought: DataFrame, model: DataFrame, k: int = PRODUCT
     to all that the customer bought.  A customer with n products is offered the n + k most
     bought ones beside the similar ones, so k new ones are among them if there are as many.
     """
-    own = bought.select("customer_id", "product_id").distinct()
-    products = most_bought(own)
+    own = materialize(bought.select("customer_id", "product_id").distinct())
+    products = materialize(most_bought(own))
     customers = own.groupBy("customer_id").agg(F.count("*").alias("n"))
+    total = customers.count()
+    share = F.col("buyers") / total
     popular = customers.select("customer_id", F.explode(F.sequence(F.lit(1), (F.col("n") + k).cast("int"))).alias("place")).join(
-        products.select("place", "product_id"), "place")
-    similar = own.join(model.select(F.col("item").alias("product_id"), "neighbor", "sim"), "product_id")
-    row = lambda df, product, sim, owned: df.select("customer_id", F.col(product).alias("product_id"), sim.alias("sim"), F.lit(owned).alias("owned"))
-    candidates = (
-        row(popular, "product_id", F.lit(0.0), False).unionByName(row(similar, "neighbor", F.col("sim"), False))
-        .unionByName(row(own, "product_id", F.lit(0.0), True))
-        .groupBy("customer_id", "product_id").agg(F.sum("sim").alias("sim"), F.max("owned").alias("owned")).where("NOT owned")
-    )
-    share = F.col("buyers") / customers.agg(F.count("*")).scalar()
-    scored = candidates.join(products, "product_id").withColumn("score", F.round(share + weight * F.col("sim"), 9))
+        products.select("place", "product_id"), "place").join(own, ["customer_id", "product_id"], "left_anti")
+    # Of these, the k most bought are enough: any other needs a similarity to come before them.
+    most = Window.partitionBy("customer_id").orderBy("place")
+    candidates = popular.withColumn("new", F.row_number().over(most)).where(F.col("new") <= k).select("customer_id", "product_id", F.lit(0.0).alias("sim"))
+    if weight:
+        near = model.join(products.select(F.col("product_id").alias("neighbor"), share.alias("bonus")), "neighbor").select(
+            "item", "neighbor", (weight * F.col("sim")).alias("sim"), "bonus")
+        similar = similar_products(own.withColumnRenamed("customer_id", "owner"), near, k).withColumnRenamed("owner", "customer_id")
+        candidates = candidates.unionByName(similar).groupBy("customer_id", "product_id").agg(F.sum("sim").alias("sim"))
+    scored = candidates.join(products, "product_id").withColumn("score", F.round(share + F.col("sim"), 9))
     best = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("customer_id", "rank", "product_id")
 
