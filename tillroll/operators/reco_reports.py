@@ -62,18 +62,19 @@ def sale_context(docs: DataFrame, sales: DataFrame, customers: DataFrame) -> Dat
 def basket_detail(docs: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Priced lines behind each document, or its stored product ids when it has no lines."""
     d = docs.select("sale_id", "basket_products")
-    lines = items.join(d.select("sale_id"), "sale_id", "left_semi")
-    # The basket total is a per-sale sum, combined map-side, joined back to the lines.
-    totals = lines.groupBy("sale_id").agg(
-        F.sum(F.coalesce(F.col("net_amount"), F.lit(0))).cast("double").alias("basket_total"))
-    priced = lines.join(totals, "sale_id").select(
+    # A fixed number of partitions keeps each task's sorted lines few; adaptive coalescing would merge them.
+    n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = items.repartition(n, "sale_id").join(d.select("sale_id").repartition(n, "sale_id"), "sale_id", "left_semi")
+    # The join leaves the lines ordered by sale, so the window adds no sort of its own.
+    total = F.sum(F.coalesce(F.col("net_amount"), F.lit(0))).over(Window.partitionBy("sale_id")).cast("double")
+    priced = lines.select(
         "sale_id", "line_n", "product_id", "quantity",
         F.col("unit_price").cast("double").alias("unit_price"),
         F.coalesce(F.col("net_amount").cast("double"),
                    F.col("quantity") * F.col("unit_price").cast("double")).alias("subtotal"),
-        "basket_total",
+        total.alias("basket_total"),
     )
-    missing = d.join(lines.select("sale_id").distinct(), "sale_id", "left_anti").select(
+    missing = d.join(items.select("sale_id"), "sale_id", "left_anti").select(
         "sale_id", F.posexplode("basket_products").alias("pos", "product_id")
     ).select(
         "sale_id", (F.col("pos") + 1).cast("bigint").alias("line_n"), "product_id",
