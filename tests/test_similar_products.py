@@ -7,6 +7,8 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tillroll.operators import similar_products as sp
 
@@ -42,3 +44,15 @@ def test_best_sums_are_exact(spark, monkeypatch, large):
                 total[n] += s
         best = lambda d: sorted(d.items(), key=lambda x: (-x[1], x[0]))[:5]
         assert best(found[o]) == best({p: round(s, 9) for p, s in total.items()})
+
+
+def test_lists_travel_in_product_order_and_ranking_needs_no_shuffle(spark):
+    own = spark.createDataFrame([(o, p) for o in range(20) for p in range(3)], "owner long, product_id long")
+    model = spark.createDataFrame([(i, n, 0.5) for i in range(3) for n in range(3, 9)], "item long, neighbor long, sim double")
+    plan = lambda df: df._jdf.queryExecution().executedPlan().toString()
+    scored = sp.similar_products(own, model, 5)
+    # However small the lists are, equal ones must lie side by side for the shuffle to compress them.
+    joins = [line for line in plan(scored).splitlines() if "Join [product_id" in line and "LeftOuter" in line]
+    assert joins and all("SortMergeJoin" in line for line in joins)
+    ranked = scored.withColumn("rank", F.row_number().over(Window.partitionBy("owner").orderBy(F.desc("sim"), "product_id")))
+    assert plan(ranked).count("Exchange hashpartitioning") == plan(scored).count("Exchange hashpartitioning")

@@ -76,7 +76,10 @@ def recency_weights(items: DataFrame, sales: DataFrame,
 
 def weighted_baskets(items: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """(sale_id, product_id, w); w = 1 without weights."""
-    b = baskets(items)
+    return _weighted(baskets(items), weights)
+
+
+def _weighted(b: DataFrame, weights: DataFrame | None) -> DataFrame:
     if weights is None:
         return b.withColumn("w", F.lit(1.0))
     return b.join(weights.select("sale_id", F.col("weight").alias("w")), "sale_id", "left") \
@@ -163,13 +166,18 @@ def top_neighbors(sim: DataFrame, k: int = TOP_NEIGHBOURS) -> DataFrame:
 
 def train(items: DataFrame, sales: DataFrame | None = None,
           half_life_months: float | None = None, min_support: float = MIN_SUPPORT,
-          k: int = TOP_NEIGHBOURS) -> tuple[DataFrame, DataFrame]:
-    """(item_sim, item_support) of the recommender; decay only with a half-life."""
+          k: int = TOP_NEIGHBOURS, basket_rows: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """(item_sim, item_support) of the recommender; decay only with a half-life.
+
+    `basket_rows` may pass the materialized baskets of `items`.
+    """
     weights = None
     if half_life_months is not None and half_life_months > 0:
         weights = recency_weights(items, sales, half_life_months)
     # The weighted baskets feed support, pairing and sizes; they are written once.
-    wb = materialize(weighted_baskets(items, weights))
+    wb = _weighted(baskets(items) if basket_rows is None else basket_rows, weights)
+    if basket_rows is None or weights is not None:
+        wb = materialize(wb)
     model = top_neighbors(item_similarity(wb, min_support), k)
     support = item_support(wb).select(F.col("product_id").alias("item"), "support")
     return model, support
@@ -179,10 +187,10 @@ def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
               basket_rows: DataFrame | None = None) -> DataFrame:
     """Top k products per sale by summed similarity to its basket, basket items excluded.
 
-    `basket_rows` may pass baskets already computed from `items`.
+    `basket_rows` may pass the materialized baskets of `items`.
     """
-    b = basket_rows if basket_rows is not None else baskets(items)
-    own = materialize(b.select(F.col("sale_id").alias("owner"), "product_id"))
+    b = materialize(baskets(items)) if basket_rows is None else basket_rows
+    own = b.select(F.col("sale_id").alias("owner"), "product_id")
     scored = similar_products(own, model, k).select(F.col("owner").alias("sale_id"), "product_id", F.col("sim").alias("score"))
     w = Window.partitionBy("sale_id").orderBy(F.desc(F.round("score", 9)), F.asc("product_id"))
     return (

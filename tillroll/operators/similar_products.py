@@ -2,7 +2,8 @@
 
 Every held product brings its whole neighbour list, a hundred candidates for one row.
 To move few bytes, a list travels as one packed value with similarities rounded down to
-two bytes.  The rounded sums bound the true ones, so they tell which candidates can be
+two bytes, and rows of one product leave a task together, so the shuffle's compression
+stores a repeated list about once.  The rounded sums bound the true ones, so they tell which candidates can be
 among the best; only these are summed again from the model's exact similarities.
 """
 
@@ -97,19 +98,22 @@ def similar_products(own: DataFrame, model: DataFrame, k: int) -> DataFrame:
     among the best, but is not part of `sim`.
     """
     bonus = F.col("bonus") if "bonus" in model.columns else F.lit(0.0)
-    lists = model.groupBy(F.col("item").alias("product_id")).agg(F.collect_list(F.struct("neighbor", "sim", bonus.alias("bonus"))).alias("l")).select(
+    entry = F.struct("neighbor", F.col("sim").cast("float").alias("sim"), bonus.cast("float").alias("bonus"))
+    lists = model.groupBy(F.col("item").alias("product_id")).agg(F.collect_list(entry).alias("l")).select(
         "product_id", F.col("l.neighbor").alias("neighbors"), F.col("l.sim").alias("sims"), F.col("l.bonus").alias("bonuses"))
     packed = lists.mapInArrow(_pack_batches, "product_id long, packed binary")
     large = own.groupBy("owner").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_OWNER).select("owner")
 
-    held = own.join(large, "owner", "left_anti").join(packed, "product_id", "left").repartition("owner").groupBy("owner").agg(
+    # A merge join leaves its rows in the order of the products; a broadcast would leave equal lists scattered.
+    held = own.join(large, "owner", "left_anti").join(packed.hint("merge"), "product_id", "left").repartition("owner").groupBy("owner").agg(
         F.collect_list(F.struct("product_id", "packed")).alias("held"))
     entries = held.mapInArrow(_promising_batches(k), f"owner {own.schema['owner'].dataType.simpleString()}, item long, neighbor long")
     exact = model.select("item", "neighbor", "sim")
-    best = entries.join(exact, ["item", "neighbor"]).groupBy("owner", F.col("neighbor").alias("product_id")).agg(F.sum("sim").alias("sim"))
+    sums = entries.join(exact, ["item", "neighbor"]).select("owner", F.col("neighbor").alias("product_id"), "sim")
 
     many = own.join(large, "owner", "left_semi")
     row = lambda df, product, sim, holds: df.select("owner", F.col(product).alias("product_id"), sim.alias("sim"), F.lit(holds).alias("holds"))
-    sums = row(many.join(exact.withColumnRenamed("item", "product_id"), "product_id"), "neighbor", F.col("sim"), False).unionByName(
+    many_sums = row(many.join(exact.withColumnRenamed("item", "product_id"), "product_id"), "neighbor", F.col("sim"), False).unionByName(
         row(many, "product_id", F.lit(0.0), True)).groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"), F.max("holds").alias("holds"))
-    return best.unionByName(sums.where("NOT holds").drop("holds"))
+    # Partitioned by owner alone, the result can be ranked for each owner without another shuffle.
+    return sums.unionByName(many_sums.where("NOT holds").drop("holds")).repartition("owner").groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"))

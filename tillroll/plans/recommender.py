@@ -73,9 +73,10 @@ def recommender_training_decayed(spark: SparkSession, root: str) -> DataFrame:
 def recommend_for_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Top-5 recommendations per sale from a model trained on the same lines."""
     items = _items(spark, root)
-    # The model is written once: scoring checks its size and then joins it.
-    model = materialize(rec.train(items, None, None)[0])
-    return rec.recommend(items, model)
+    # Baskets and model are written once: training and scoring read the one, two steps of scoring the other.
+    basket_rows = materialize(rec.baskets(items))
+    model = materialize(rec.train(items, basket_rows=basket_rows)[0])
+    return rec.recommend(items, model, basket_rows=basket_rows)
 
 
 def recommendation_percentages(spark: SparkSession, root: str) -> DataFrame:
