@@ -17,6 +17,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.session import materialize
+
 # An owner with more products than this is summed in many tasks instead of one.
 LARGE_OWNER = 1000
 # Neighbour lists that a task unpacks at a time.
@@ -93,7 +95,7 @@ def _promising_batches(k: int):
 def similar_products(own: DataFrame, model: DataFrame, k: int) -> DataFrame:
     """(owner, product_id, sim): summed similarity of products that an owner does not hold, the k best among them.
 
-    `own` has distinct (owner, product_id), `model` (item, neighbor, sim) with no negative sim.
+    `own` has distinct (owner, product_id) and is read more than once, `model` (item, neighbor, sim) with no negative sim.
     A column `bonus` of the model, the same for all rows of a neighbor, counts towards being
     among the best, but is not part of `sim`.
     """
@@ -102,18 +104,23 @@ def similar_products(own: DataFrame, model: DataFrame, k: int) -> DataFrame:
     lists = model.groupBy(F.col("item").alias("product_id")).agg(F.collect_list(entry).alias("l")).select(
         "product_id", F.col("l.neighbor").alias("neighbors"), F.col("l.sim").alias("sims"), F.col("l.bonus").alias("bonuses"))
     packed = lists.mapInArrow(_pack_batches, "product_id long, packed binary")
-    large = own.groupBy("owner").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_OWNER).select("owner")
+    # At most one row for each thousand of `own`, so it can go to every task.
+    large = F.broadcast(materialize(own.groupBy("owner").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_OWNER).select("owner")))
+    any_large = not large.isEmpty()
 
+    few = own.join(large, "owner", "left_anti") if any_large else own
     # A merge join leaves its rows in the order of the products; a broadcast would leave equal lists scattered.
-    held = own.join(large, "owner", "left_anti").join(packed.hint("merge"), "product_id", "left").repartition("owner").groupBy("owner").agg(
+    held = few.join(packed.hint("merge"), "product_id", "left").repartition("owner").groupBy("owner").agg(
         F.collect_list(F.struct("product_id", "packed")).alias("held"))
     entries = held.mapInArrow(_promising_batches(k), f"owner {own.schema['owner'].dataType.simpleString()}, item long, neighbor long")
     exact = model.select("item", "neighbor", "sim")
     sums = entries.join(exact, ["item", "neighbor"]).select("owner", F.col("neighbor").alias("product_id"), "sim")
 
-    many = own.join(large, "owner", "left_semi")
-    row = lambda df, product, sim, holds: df.select("owner", F.col(product).alias("product_id"), sim.alias("sim"), F.lit(holds).alias("holds"))
-    many_sums = row(many.join(exact.withColumnRenamed("item", "product_id"), "product_id"), "neighbor", F.col("sim"), False).unionByName(
-        row(many, "product_id", F.lit(0.0), True)).groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"), F.max("holds").alias("holds"))
+    if any_large:
+        many = own.join(large, "owner", "left_semi")
+        row = lambda df, product, sim, holds: df.select("owner", F.col(product).alias("product_id"), sim.alias("sim"), F.lit(holds).alias("holds"))
+        many_sums = row(many.join(exact.withColumnRenamed("item", "product_id"), "product_id"), "neighbor", F.col("sim"), False).unionByName(
+            row(many, "product_id", F.lit(0.0), True)).groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"), F.max("holds").alias("holds"))
+        sums = sums.unionByName(many_sums.where("NOT holds").drop("holds"))
     # Partitioned by owner alone, the result can be ranked for each owner without another shuffle.
-    return sums.unionByName(many_sums.where("NOT holds").drop("holds")).repartition("owner").groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"))
+    return sums.repartition("owner").groupBy("owner", "product_id").agg(F.sum("sim").alias("sim"))
