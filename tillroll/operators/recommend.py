@@ -94,8 +94,10 @@ def item_support(wb: DataFrame) -> DataFrame:
 def _chunked(wb: DataFrame, chunk: int) -> DataFrame:
     """Add the basket's chunk count and each product's chunk within its basket."""
     sizes = wb.groupBy("sale_id").agg(F.count(F.lit(1)).alias("_size"))
-    return wb.join(sizes, "sale_id").withColumn(
-        "_chunks", F.ceil(F.col("_size") / F.lit(chunk)).cast("int")
+    # Fewer than one row for each `chunk` rows of baskets, so it can go to every task.
+    large = F.broadcast(sizes.where(F.col("_size") > chunk))
+    return wb.join(large, "sale_id", "left").withColumn(
+        "_chunks", F.coalesce(F.ceil(F.col("_size") / F.lit(chunk)).cast("int"), F.lit(1))
     ).withColumn("_chunk", F.pmod(F.xxhash64("product_id"), F.col("_chunks")).cast("int"))
 
 
@@ -106,20 +108,24 @@ def pair_counts(wb: DataFrame, chunk: int = PAIR_CHUNK) -> DataFrame:
     (chunk, any) and on the right as (any, chunk), so every pair of chunks of a
     basket meets under one join key.  Baskets of at most `chunk` products have a
     single chunk and are not repeated at all.
+
+    A column `support` of the baskets comes along as `si` and `so`, so that the pairs, far more
+    than the baskets, need no join with the products.
     """
     c = _chunked(wb, chunk)
+    supports = ["si", "so"] if "support" in wb.columns else []
     left = c.select(
-        "sale_id", F.col("product_id").alias("item"), "w",
+        "sale_id", F.col("product_id").alias("item"), "w", *[F.col("support").alias(x) for x in supports[:1]],
         F.col("_chunk").alias("ca"),
         F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("cb"),
     )
     right = c.select(
-        "sale_id", F.col("product_id").alias("other"),
+        "sale_id", F.col("product_id").alias("other"), *[F.col("support").alias(x) for x in supports[1:]],
         F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)).alias("ca"),
         F.col("_chunk").alias("cb"),
     )
     pairs = left.join(right, ["sale_id", "ca", "cb"]).where(F.col("item") < F.col("other"))
-    return pairs.groupBy("item", "other").agg(F.sum("w").alias("together"))
+    return pairs.groupBy("item", "other").agg(F.sum("w").alias("together"), *[F.max(x).alias(x) for x in supports])
 
 
 def mirror(pairs: DataFrame, value: str) -> DataFrame:
@@ -143,11 +149,7 @@ def item_similarity(wb: DataFrame, min_support: float = MIN_SUPPORT) -> DataFram
     """sim(item, neighbor) of co-occurring pairs whose products both reach min_support."""
     support = item_support(wb)
     frequent = support.where(F.col("support") >= min_support)
-    kept = wb.join(frequent.select("product_id"), "product_id", "left_semi")
-    pairs = pair_counts(kept)
-    si = frequent.select(F.col("product_id").alias("item"), F.col("support").alias("si"))
-    so = frequent.select(F.col("product_id").alias("other"), F.col("support").alias("so"))
-    sims = pairs.join(si, "item").join(so, "other").select(
+    sims = pair_counts(wb.join(frequent, "product_id")).select(
         "item", "other",
         (F.col("together") / (F.sqrt("si") * F.sqrt("so") + F.lit(EPSILON))).alias("sim"),
     )
@@ -184,14 +186,14 @@ def train(items: DataFrame, sales: DataFrame | None = None,
 
 
 def recommend(items: DataFrame, model: DataFrame, k: int = TOP_RECOMMENDATIONS,
-              basket_rows: DataFrame | None = None) -> DataFrame:
+              basket_rows: DataFrame | None = None, packed: DataFrame | None = None) -> DataFrame:
     """Top k products per sale by summed similarity to its basket, basket items excluded.
 
-    `basket_rows` may pass the materialized baskets of `items`.
+    `basket_rows` may pass the materialized baskets of `items`, `packed` the stored packed_lists of the model.
     """
     b = materialize(baskets(items)) if basket_rows is None else basket_rows
     own = b.select(F.col("sale_id").alias("owner"), "product_id")
-    scored = similar_products(own, model, k).select(F.col("owner").alias("sale_id"), "product_id", F.col("sim").alias("score"))
+    scored = similar_products(own, model, k, packed).select(F.col("owner").alias("sale_id"), "product_id", F.col("sim").alias("score"))
     w = Window.partitionBy("sale_id").orderBy(F.desc(F.round("score", 9)), F.asc("product_id"))
     return (
         scored.withColumn("rank", F.row_number().over(w).cast("int"))

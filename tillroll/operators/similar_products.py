@@ -92,18 +92,23 @@ def _promising_batches(k: int):
     return find
 
 
-def similar_products(own: DataFrame, model: DataFrame, k: int) -> DataFrame:
+def packed_lists(model: DataFrame) -> DataFrame:
+    """(product_id, packed): the packed neighbour list of each item of the model."""
+    bonus = F.col("bonus") if "bonus" in model.columns else F.lit(0.0)
+    entry = F.struct("neighbor", F.col("sim").cast("float").alias("sim"), bonus.cast("float").alias("bonus"))
+    lists = model.groupBy(F.col("item").alias("product_id")).agg(F.collect_list(entry).alias("l")).select(
+        "product_id", F.col("l.neighbor").alias("neighbors"), F.col("l.sim").alias("sims"), F.col("l.bonus").alias("bonuses"))
+    return lists.mapInArrow(_pack_batches, "product_id long, packed binary")
+
+
+def similar_products(own: DataFrame, model: DataFrame, k: int, packed: DataFrame | None = None) -> DataFrame:
     """(owner, product_id, sim): summed similarity of products that an owner does not hold, the k best among them.
 
     `own` has distinct (owner, product_id) and is read more than once, `model` (item, neighbor, sim) with no negative sim.
     A column `bonus` of the model, the same for all rows of a neighbor, counts towards being
-    among the best, but is not part of `sim`.
+    among the best, but is not part of `sim`.  `packed` may pass the stored packed_lists of the model.
     """
-    bonus = F.col("bonus") if "bonus" in model.columns else F.lit(0.0)
-    entry = F.struct("neighbor", F.col("sim").cast("float").alias("sim"), bonus.cast("float").alias("bonus"))
-    lists = model.groupBy(F.col("item").alias("product_id")).agg(F.collect_list(entry).alias("l")).select(
-        "product_id", F.col("l.neighbor").alias("neighbors"), F.col("l.sim").alias("sims"), F.col("l.bonus").alias("bonuses"))
-    packed = lists.mapInArrow(_pack_batches, "product_id long, packed binary")
+    packed = packed_lists(model) if packed is None else packed
     # At most one row for each thousand of `own`, so it can go to every task.
     large = F.broadcast(materialize(own.groupBy("owner").agg(F.count("*").alias("n")).where(F.col("n") > LARGE_OWNER).select("owner")))
     any_large = not large.isEmpty()

@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators import campaigns, evaluation
 from tillroll.operators import recommend as rec
-from tillroll.session import materialize, new_run_dir
+from tillroll.operators.similar_products import packed_lists
+from tillroll.session import materialize, new_run_dir, short_lived_shuffles
 from tillroll.sources.tables import read_table
 
+# Sales are scored in parts of about so many basket rows, but in no more parts than this.
+PART_ROWS = 1_000_000
+MOST_PARTS = 16
+
 
 def _items(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "sales_items")
@@ -70,17 +77,40 @@ def recommender_training_decayed(spark: SparkSession, root: str) -> DataFrame:
     return _train_and_save(spark, root, rec.HALF_LIFE_MONTHS, rec.MIN_SUPPORT, "model_decayed")
 
 
+def _recommended(spark: SparkSession, root: str,
+                 finish: Callable[[DataFrame], DataFrame] = lambda recs: recs) -> DataFrame:
+    """Train on the sale lines, score every sale and write what `finish` makes of the recommendations.
+
+    `finish` may look at all recommendations of a sale at once, but not at several sales.
+    Sales are scored in parts, one after the other, so the neighbour lists on
+    their way to the sales take disk for one part only.
+    """
+    path = new_run_dir(spark, "recommended")
+
+    def stored(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("errorifexists").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    with short_lived_shuffles(spark):
+        items = _items(spark, root)
+        basket_rows = stored("baskets", rec.baskets(items))
+        model = stored("item_sim", rec.train(items, basket_rows=basket_rows)[0].select("item", "neighbor", "sim"))
+        packed = stored("neighbours", packed_lists(model))
+        parts = min(MOST_PARTS, 1 + basket_rows.count() // PART_ROWS)
+        for part in range(parts):
+            own = basket_rows.where(F.pmod(F.xxhash64("sale_id"), F.lit(parts)) == part)
+            recs = rec.recommend(items, model, basket_rows=own, packed=packed)
+            finish(recs).write.mode("append").parquet(f"{path}/sales")
+    return spark.read.parquet(f"{path}/sales")
+
+
 def recommend_for_baskets(spark: SparkSession, root: str) -> DataFrame:
     """Top-5 recommendations per sale from a model trained on the same lines."""
-    items = _items(spark, root)
-    # Baskets and model are written once: training and scoring read the one, two steps of scoring the other.
-    basket_rows = materialize(rec.baskets(items))
-    model = materialize(rec.train(items, basket_rows=basket_rows)[0])
-    return rec.recommend(items, model, basket_rows=basket_rows)
+    return _recommended(spark, root)
 
 
 def recommendation_percentages(spark: SparkSession, root: str) -> DataFrame:
-    return rec.percentages(recommend_for_baskets(spark, root))
+    return _recommended(spark, root, rec.percentages)
 
 
 def enrich_recommendations(spark: SparkSession, root: str) -> DataFrame:
